@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.plans import landing, marts, silver, star
+from roost.plans import activity, audits, census, host_history, landing, loads, marts, questions, silver, star, warehouse
 from roost.sources.raw import RawTables
 from roost.sources.tables import TableStore, fresh_folder
 
@@ -71,17 +71,183 @@ class Layers:
             star.snapshot_room_types(s, self.as_of),
         )
 
+    def fact(self) -> DataFrame:
+        return star.fact_listing(self.enriched_fact())
+
+    def host_observations(self) -> DataFrame:
+        return host_history.host_observations(self.silver_listings())
+
 
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_folder(spark, label))
 
 
+def _stored(spark: SparkSession, label: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table in a fresh folder and return it as read back."""
+    store = _store(spark, label)
+    store.publish(label, df, partition_by or [])
+    return store.read(label).select(*df.columns)
+
+
 def _ordered_view(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     ordered = df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
     ordered.createOrReplaceTempView(name)
     return ordered
 
 
+# ------------------------------------------------------------------ landing
+
+
+def ingest_listing_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing listings of every file's latest delivery, stored by file."""
+    return loads.ingest_all(_store(spark, "landing"), RawTables(spark, source_dir))
+
+
+def load_initial_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load: the May 2020 file and the four lookups replace the landing tables."""
+    return loads.load_initial(_store(spark, "landing"), RawTables(spark, source_dir))
+
+
+def append_monthly_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load, then the eleven later files appended in calendar order."""
+    store = _store(spark, "landing")
+    raw = RawTables(spark, source_dir)
+    names = loads.extract_file_names()
+    loads.load_initial(store, raw, names[0])
+    return loads.append_months(store, raw, names[1:])
+
+
+def reload_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload all twelve files into an empty landing table (replacing their months)."""
+    return loads.reload_months(_store(spark, "landing"), RawTables(spark, source_dir), loads.extract_file_names())
+
+
+def ingest_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    store = _store(spark, "landing")
+    store.publish("census_g02_quarantine", landing.quarantine_census_g02(raw.census_g02))
+    store.publish("census_g02", landing.ingest_census_g02(raw.census_g02))
+    return store.read("census_g02")
+
+
+def ingest_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing LGA codes; primary-key violations are stored as a report."""
+    raw = RawTables(spark, source_dir)
+    store = _store(spark, "landing")
+    landed = landing.ingest_lga_codes(raw.lga_codes)
+    store.publish("lga_codes", landed)
+    store.publish("lga_codes_key_violations", landing.check_primary_key(store.read("lga_codes"), "lga_code"))
+    return store.read("lga_codes")
+
+
+def ingest_lga_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, "lga_suburbs", landing.ingest_lga_suburbs(RawTables(spark, source_dir).lga_suburbs))
+
+
+def check_lga_code_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or null LGA codes in the code list as delivered."""
+    return landing.check_primary_key(RawTables(spark, source_dir).lga_codes, "lga_code")
+
+
+def upsert_listing_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed listing-scrape table built by merging each delivery in arrival order."""
+    return loads.upsert_deliveries(_store(spark, "upsert"), RawTables(spark, source_dir).listing_extracts)
+
+
+# ------------------------------------------------------------------ silver
+
+
+def silver_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, "silver_listings", Layers(spark, source_dir).silver_listings())
+
+
+def silver_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, "silver_census_g02", Layers(spark, source_dir).silver_census_g02())
+
+
+def silver_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, "silver_lga_codes", Layers(spark, source_dir).silver_lga_codes())
+
+
+def silver_lga_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, "silver_lga_suburbs", Layers(spark, source_dir).silver_lga_suburbs())
+
+
+def dedupe_listing_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.dedupe_listing_scrapes(Layers(spark, source_dir).landing_listings())
+
+
+# ------------------------------------------------------------------ star schema
+
+
+def snapshot_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "snapshot_hosts", star.snapshot_hosts(s, star.DEFAULT_AS_OF))
+
+
+def snapshot_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "snapshot_properties", star.snapshot_properties(s, star.DEFAULT_AS_OF))
+
+
+def snapshot_room_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "snapshot_room_types", star.snapshot_room_types(s, star.DEFAULT_AS_OF))
+
+
+def dim_host(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "dim_host", star.dim_host(star.snapshot_hosts(s, star.DEFAULT_AS_OF)))
+
+
+def dim_property(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "dim_property", star.dim_property(star.snapshot_properties(s, star.DEFAULT_AS_OF)))
+
+
+def dim_room_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "dim_room_type", star.dim_room_type(star.snapshot_room_types(s, star.DEFAULT_AS_OF)))
+
+
+def dim_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, "dim_lga", Layers(spark, source_dir).dim_lga())
+
+
+def fact_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing fact stored by scrape month."""
+    fact = Layers(spark, source_dir).fact()
+    store = _store(spark, "fact")
+    store.publish("fact_listing", fact.withColumn("scrape_month", F.trunc("scraped_date", "month")), ["scrape_month"])
+    return store.read("fact_listing").select(*star.FACT_COLUMNS)
+
+
+# ------------------------------------------------------------------ host history
+
+
+def host_history_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return host_history.host_history_compact(Layers(spark, source_dir).host_observations())
+
+
+def scd2_merge_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the latest scrape date into the history of the earlier dates."""
+    obs = _stored(spark, "host_observations", Layers(spark, source_dir).host_observations())
+    latest = obs.agg(F.max("scraped_date")).first()[0]
+    return _stored(spark, "host_history", host_history.scd2_merge_hosts(obs, latest))
+
+
+def replay_host_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host history built by merging every scrape date's batch in date order."""
+    obs = _stored(spark, "host_observations", Layers(spark, source_dir).host_observations(), ["scraped_date"])
+    return host_history.replay(TableStore(spark, fresh_folder(spark, "host-history")), obs)
+
+
+def fact_listing_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    s = layers.silver_listings()
+    return host_history.fact_listing_as_of(s, host_history.host_history_compact(host_history.host_observations(s)))
+
+
 # ------------------------------------------------------------------ marts
 
 
@@ -111,3 +277,149 @@ def mart_host_neighbourhood_fixed(spark: SparkSession, source_dir: str) -> DataF
     layers = Layers(spark, source_dir)
     df = marts.mart_host_neighbourhood_fixed(layers.enriched_fact(), layers.dim_lga(), layers.silver_lga_suburbs())
     return _ordered_view(df, "dm_host_neighbourhood_fixed", ["host_neighbourhood_lga", "year_month"])
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every layer into a fresh warehouse folder; returns the stored mart."""
+    return warehouse.build_warehouse(_store(spark, "warehouse"), RawTables(spark, source_dir))
+
+
+# ------------------------------------------------------------------ questions
+
+
+def top_bottom_lga_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    mart = marts.mart_listing_neighbourhood(layers.enriched_fact())
+    return questions.top_bottom_lga_demographics(mart, layers.dim_lga(), layers.silver_census_g01(), layers.silver_census_g02())
+
+
+def age_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.age_revenue_correlation(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
+
+
+def income_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.income_revenue_correlation(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
+
+
+def rent_vs_revenue_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.rent_vs_revenue_by_lga(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
+
+
+def best_listing_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return questions.best_listing_type(Layers(spark, source_dir).fact())
+
+
+def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.host_concentration(layers.fact(), layers.dim_lga())
+
+
+def host_concentration_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.host_concentration_fixed(layers.fact(), layers.dim_lga())
+
+
+def mortgage_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.mortgage_coverage(layers.landing_listings(), layers.landing_lga_suburbs(), layers.landing_census_g02())
+
+
+def mortgage_coverage_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.mortgage_coverage_fixed(
+        layers.silver_listings(), layers.silver_lga_suburbs(), layers.dim_lga(), layers.silver_census_g02()
+    )
+
+
+def lga_listing_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return questions.lga_listing_density(layers.silver_listings(), layers.dim_lga(), layers.silver_census_g01())
+
+
+# ------------------------------------------------------------------ activity reports
+
+
+def _silver_report(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(Layers(spark, source_dir).silver_listings())
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+listing_lifecycle = _silver_report(activity.listing_lifecycle)
+monthly_listing_churn = _silver_report(activity.monthly_listing_churn)
+superhost_transitions = _silver_report(activity.superhost_transitions)
+listing_price_changes = _silver_report(activity.listing_price_changes)
+top_listings_by_revenue = _silver_report(activity.top_listings_by_revenue)
+host_portfolio = _silver_report(activity.host_portfolio)
+neighbourhood_host_concentration = _silver_report(activity.neighbourhood_host_concentration)
+occupancy_by_room_type = _silver_report(activity.occupancy_by_room_type)
+price_outliers = _silver_report(activity.price_outliers)
+rolling_three_month_revenue = _silver_report(activity.rolling_three_month_revenue)
+review_score_summary = _silver_report(activity.review_score_summary)
+host_tenure_cohorts = _silver_report(activity.host_tenure_cohorts)
+approx_distinct_listings_by_month = _silver_report(activity.approx_distinct_listings_by_month)
+approx_price_quantiles = _silver_report(activity.approx_price_quantiles)
+
+
+# ------------------------------------------------------------------ census and geography
+
+
+def census_counts_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census.census_counts_long(Layers(spark, source_dir).silver_census_g01())
+
+
+def lga_age_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return census.lga_age_distribution(layers.silver_census_g01(), layers.silver_lga_codes())
+
+
+def census_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return census.census_coverage_gaps(layers.silver_lga_codes(), layers.silver_census_g01(), layers.silver_census_g02())
+
+
+def suburb_mapping_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census.suburb_mapping_conflicts(Layers(spark, source_dir).silver_lga_suburbs())
+
+
+def unmatched_listing_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return census.unmatched_listing_neighbourhoods(layers.silver_listings(), layers.silver_lga_codes())
+
+
+def unmapped_host_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return census.unmapped_host_neighbourhoods(layers.silver_listings(), layers.silver_lga_suburbs(), layers.silver_lga_codes())
+
+
+# ------------------------------------------------------------------ delivery audits
+
+
+def normalize_extract_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.normalize_extract_headers(RawTables(spark, source_dir).extract_files)
+
+
+def extract_cell_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.cell_violations(RawTables(spark, source_dir).listing_extracts)
+
+
+def duplicate_scrape_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_scrape_rows(Layers(spark, source_dir).landing_listings())
+
+
+def late_scrape_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.late_scrape_rows(Layers(spark, source_dir).landing_listings())
+
+
+def extract_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.extract_null_profile(RawTables(spark, source_dir).listing_extracts)
+
+
+def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.delivery_audit(RawTables(spark, source_dir).listing_extracts)

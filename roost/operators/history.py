@@ -27,7 +27,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     come from that same row. Computed as ``max(struct(...))``, which aggregates
     partially on each task before the shuffle, so hot keys are cheap.
     """
-    fields = list(order) + [v for v in values if v not in order]
+    # Key columns are equal within a group, so leaving them out of the struct
+    # does not change which row is greatest.
+    fields = [c for c in order if c not in keys] + [v for v in values if v not in order and v not in keys]
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("__best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in fields])
 
@@ -55,9 +57,12 @@ def validity_ranges(
     from_col: str = "effective_from",
     to_col: str = "effective_to",
     current_col: str = "is_current",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One output row per input row with a validity range per key.
 
+    ``carry`` names attributes determined by the key that are kept as they are.
+
     Rows of a key are ordered by date, then by ``ties`` ascending with nulls
     first. A row is valid from its date to the next row's date (equal dates give
     zero-length ranges); the last row of each key is current with an open end.
@@ -66,6 +71,7 @@ def validity_ranges(
     distinct (date, ties) value and the copies are regenerated in chunks.
     """
     group_cols = list(keys) + [date_col] + [t for t in ties if t not in keys and t != date_col]
+    group_cols += [c for c in carry if c not in group_cols]
     counted = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy(*keys).orderBy(*_ordered([date_col, *[t for t in ties if t != date_col]]))
     ranged = counted.withColumns(

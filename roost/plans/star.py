@@ -105,14 +105,14 @@ def dim_host(snapshot: DataFrame) -> DataFrame:
 
 
 def dim_property(snapshot: DataFrame) -> DataFrame:
-    ranged = validity_ranges(snapshot, ["property_id"], "scraped_date")
+    ranged = validity_ranges(snapshot, ["property_id"], "scraped_date", carry=["property_type", "room_type", "accommodates"])
     return ranged.select(
         "property_id", "property_type", "room_type", "accommodates", "effective_from", "effective_to", "is_current"
     )
 
 
 def dim_room_type(snapshot: DataFrame) -> DataFrame:
-    ranged = validity_ranges(snapshot, ["room_type_id"], "scraped_date")
+    ranged = validity_ranges(snapshot, ["room_type_id"], "scraped_date", carry=["room_type"])
     return ranged.select("room_type_id", "room_type", "effective_from", "effective_to", "is_current")
 
 
