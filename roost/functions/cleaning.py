@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roost.schemas import DATE_FORMATS, MONEY, NULL_TOKENS, TRUE_FLAGS
+from roost.schemas import DATE_FORMATS, DATE_SHAPES, MONEY, NULL_TOKENS, TRUE_FLAGS
 
 # Wide exact decimal used to test whether an integer cell has a fractional part.
 _WIDE_DECIMAL = T.DecimalType(38, 18)
@@ -24,8 +24,18 @@ def null_if_token(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 
 def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """First format that reads the text as a valid calendar date; else null."""
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    """First format that reads the text as a valid calendar date; else null.
+
+    Each format is gated by its exact shape (ISO needs two-digit month and day;
+    day-first allows one or two digits), so impossible days such as 31/2 and
+    any other text give null.
+    """
+    parsed = []
+    for fmt in formats:
+        shape = DATE_SHAPES.get(fmt)
+        value = F.try_to_date(c, fmt)
+        parsed.append(F.when(c.rlike(shape), value) if shape else value)
+    return F.coalesce(*parsed)
 
 
 def parse_flag(c: Column, true_values: Sequence[str] = TRUE_FLAGS) -> Column:

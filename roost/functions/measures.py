@@ -64,8 +64,8 @@ def round_percent(num: Column, den: Column) -> Column:
     """
     n = num.cast(T.LongType())
     d = den.cast(T.LongType())
-    magnitude = F.floor((F.abs(n) * F.lit(20000) + d) / (d * F.lit(2)))
-    exact = (magnitude * F.signum(n)).cast(T.DoubleType()) / F.lit(100.0)
+    magnitude = truncated_div(F.abs(n) * F.lit(20000) + d, d * F.lit(2))
+    exact = (magnitude * F.signum(n).cast(T.LongType())).cast(T.DoubleType()) / F.lit(100.0)
     return F.when(d.isNotNull() & (d != 0), exact)
 
 

@@ -320,3 +320,168 @@ def approx_price_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFra
         "rows",
         *[F.col("__q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(["p10", "p50", "p90"])],
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the ``silver_listings`` view.
+
+_DATED = "(SELECT *, CAST(date_trunc('month', scraped_date) AS DATE) AS month FROM silver_listings WHERE scraped_date IS NOT NULL)"
+
+LISTING_LIFECYCLE_SQL = f"""
+SELECT listing_id, min(month) AS first_month, max(month) AS last_month, CAST(count(DISTINCT month) AS INTEGER) AS months_seen,
+       CAST((year(max(month)) * 12 + month(max(month))) - (year(min(month)) * 12 + month(min(month))) + 1 - count(DISTINCT month) AS INTEGER)
+         AS months_missing,
+       count(*) AS rows
+FROM {_DATED} GROUP BY listing_id
+"""
+
+MONTHLY_LISTING_CHURN_SQL = f"""
+WITH present AS (SELECT DISTINCT listing_neighbourhood, listing_id, month FROM {_DATED}),
+cur AS (
+  SELECT p.listing_neighbourhood, p.month,
+         EXISTS (SELECT 1 FROM present q WHERE q.listing_neighbourhood = p.listing_neighbourhood AND q.listing_id = p.listing_id
+                 AND q.month = CAST(p.month - INTERVAL 1 MONTH AS DATE)) AS was_prev,
+         EXISTS (SELECT 1 FROM present q WHERE q.listing_neighbourhood = p.listing_neighbourhood AND q.listing_id = p.listing_id
+                 AND q.month < p.month) AS was_before
+  FROM present p
+),
+counts AS (
+  SELECT listing_neighbourhood, month, count(*) AS present,
+         count(*) FILTER (WHERE NOT was_before) AS new,
+         count(*) FILTER (WHERE was_before AND NOT was_prev) AS returning,
+         count(*) FILTER (WHERE was_prev) AS continuing
+  FROM cur GROUP BY 1, 2
+),
+gone AS (
+  SELECT p.listing_neighbourhood, CAST(p.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS churned
+  FROM present p
+  WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.listing_neighbourhood = p.listing_neighbourhood AND q.listing_id = p.listing_id
+                    AND q.month = CAST(p.month + INTERVAL 1 MONTH AS DATE))
+  GROUP BY 1, 2
+)
+SELECT c.listing_neighbourhood, c.month, c.present, c.new, c.returning, c.continuing, coalesce(g.churned, 0) AS churned
+FROM counts c LEFT JOIN gone g ON c.listing_neighbourhood = g.listing_neighbourhood AND c.month = g.month
+"""
+
+SUPERHOST_TRANSITIONS_SQL = f"""
+WITH state AS (SELECT host_id, month, bool_or(host_is_superhost) AS s FROM {_DATED} GROUP BY 1, 2),
+seq AS (SELECT *, lag(s) OVER (PARTITION BY host_id ORDER BY month) AS prev FROM state)
+SELECT month, count(host_id) AS hosts, count(*) FILTER (WHERE s AND host_id IS NOT NULL) AS superhosts,
+       count(*) FILTER (WHERE s AND NOT prev) AS gained, count(*) FILTER (WHERE NOT s AND prev) AS lost
+FROM seq GROUP BY month
+"""
+
+LISTING_PRICE_CHANGES_SQL = f"""
+WITH monthly AS (
+  SELECT listing_id, month, price FROM (
+    SELECT listing_id, month, price, row_number() OVER (PARTITION BY listing_id, month ORDER BY scraped_date DESC, price DESC) AS rn
+    FROM {_DATED}) WHERE rn = 1
+),
+seq AS (
+  SELECT listing_id, month, lag(month) OVER w AS previous_month, lag(price) OVER w AS previous_price, price
+  FROM monthly WINDOW w AS (PARTITION BY listing_id ORDER BY month)
+)
+SELECT listing_id, month, previous_month, previous_price, price,
+       CASE WHEN previous_price <> 0 THEN
+         CAST(sign(CAST(price * 100 AS BIGINT) - CAST(previous_price * 100 AS BIGINT))
+              * ((abs(CAST(price * 100 AS BIGINT) - CAST(previous_price * 100 AS BIGINT)) * 20000 + CAST(previous_price * 100 AS BIGINT))
+                 // (2 * CAST(previous_price * 100 AS BIGINT))) AS DOUBLE) / 100 END AS change_pct
+FROM seq WHERE previous_price IS NOT NULL AND price <> previous_price
+"""
+
+TOP_LISTINGS_BY_REVENUE_SQL = """
+WITH per AS (
+  SELECT listing_neighbourhood, strftime(scraped_date, '%Y-%m') AS month_year, listing_id,
+         sum((30 - availability_30) * price) AS revenue
+  FROM silver_listings WHERE has_availability GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY listing_neighbourhood, month_year ORDER BY revenue DESC, listing_id) AS INTEGER) AS rank
+  FROM per
+)
+SELECT listing_neighbourhood, month_year, rank, listing_id, CAST(revenue AS DOUBLE) AS revenue FROM ranked WHERE rank <= 10
+"""
+
+HOST_PORTFOLIO_SQL = """
+SELECT host_id, count(DISTINCT listing_id) AS listings, count(DISTINCT listing_neighbourhood) AS neighbourhoods,
+       count(DISTINCT CASE WHEN has_availability THEN CAST(date_trunc('month', scraped_date) AS DATE) END) AS active_months,
+       CAST(coalesce(sum((30 - availability_30) * price) FILTER (WHERE has_availability), 0) AS DOUBLE) AS revenue,
+       min(scraped_date) AS first_seen, max(scraped_date) AS last_seen
+FROM silver_listings GROUP BY host_id
+"""
+
+NEIGHBOURHOOD_HOST_CONCENTRATION_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT listing_neighbourhood, strftime(scraped_date, '%Y-%m') AS month_year, host_id, listing_id FROM silver_listings
+),
+per_host AS (SELECT listing_neighbourhood, month_year, host_id, count(*) AS c FROM pairs GROUP BY 1, 2, 3),
+hosts AS (
+  SELECT listing_neighbourhood, month_year, count(host_id) AS hosts, max(c) AS top, sum(c * c) AS sq
+  FROM per_host GROUP BY 1, 2
+),
+listings AS (SELECT listing_neighbourhood, month_year, count(DISTINCT listing_id) AS listings FROM pairs GROUP BY 1, 2)
+SELECT h.listing_neighbourhood, h.month_year, l.listings, h.hosts,
+       CAST(h.top AS DOUBLE) / CAST(l.listings AS DOUBLE) AS top_host_share,
+       CAST(h.sq AS DOUBLE) / (CAST(l.listings AS DOUBLE) * CAST(l.listings AS DOUBLE)) AS hhi
+FROM hosts h JOIN listings l
+  ON h.listing_neighbourhood = l.listing_neighbourhood AND h.month_year IS NOT DISTINCT FROM l.month_year
+"""
+
+OCCUPANCY_BY_ROOM_TYPE_SQL = """
+SELECT listing_neighbourhood, room_type, CAST(date_trunc('month', scraped_date) AS DATE) AS month_start,
+       count(*) AS active_rows,
+       CAST(sum(30 - availability_30) AS DOUBLE) / CAST(30 * count(*) AS DOUBLE) AS occupancy_rate,
+       CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
+FROM silver_listings WHERE has_availability GROUP BY 1, 2, 3
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH rows AS (SELECT *, strftime(scraped_date, '%Y-%m') AS month_year FROM silver_listings WHERE has_availability AND price > 0),
+med AS (
+  SELECT listing_neighbourhood, room_type, month_year,
+         CAST(quantile_cont(CAST(price * 100 AS BIGINT), 0.5) AS DOUBLE) / 100.0 AS group_median
+  FROM rows GROUP BY 1, 2, 3
+)
+SELECT r.listing_id, r.scrape_id, r.scraped_date, r.listing_neighbourhood, r.room_type, r.month_year, r.price, m.group_median,
+       CAST(r.price AS DOUBLE) / m.group_median AS ratio
+FROM rows r JOIN med m ON r.listing_neighbourhood = m.listing_neighbourhood AND r.room_type = m.room_type
+  AND r.month_year IS NOT DISTINCT FROM m.month_year
+WHERE CAST(r.price AS DOUBLE) > m.group_median * 5 OR CAST(r.price AS DOUBLE) < m.group_median / 5
+"""
+
+ROLLING_THREE_MONTH_REVENUE_SQL = f"""
+WITH monthly AS (
+  SELECT listing_neighbourhood, month, coalesce(sum((30 - availability_30) * price) FILTER (WHERE has_availability), 0) AS revenue
+  FROM {_DATED} GROUP BY 1, 2
+)
+SELECT m.listing_neighbourhood, m.month, CAST(m.revenue AS DOUBLE) AS revenue,
+       CAST((SELECT sum(p.revenue) FROM monthly p WHERE p.listing_neighbourhood = m.listing_neighbourhood
+             AND p.month BETWEEN CAST(m.month - INTERVAL 2 MONTH AS DATE) AND m.month) AS DOUBLE) AS revenue_3m
+FROM monthly m
+"""
+
+REVIEW_SCORE_SUMMARY_SQL = """
+SELECT property_type, CAST(date_trunc('month', scraped_date) AS DATE) AS month_start, count(*) AS rows,
+""" + ",\n".join(
+    f"       CAST(sum({src}) AS DOUBLE) / count({src}) AS {name}"
+    for name, src in [
+        ("avg_rating", "review_scores_rating"),
+        ("avg_accuracy", "review_scores_accuracy"),
+        ("avg_cleanliness", "review_scores_cleanliness"),
+        ("avg_checkin", "review_scores_checkin"),
+        ("avg_communication", "review_scores_communication"),
+        ("avg_value", "review_scores_value"),
+    ]
+) + """
+FROM silver_listings WHERE number_of_reviews > 0 GROUP BY 1, 2
+"""
+
+HOST_TENURE_COHORTS_SQL = """
+SELECT CAST(year(host_since) AS INTEGER) AS cohort_year, count(DISTINCT host_id) AS hosts, count(DISTINCT listing_id) AS listings,
+       CASE WHEN count(DISTINCT host_id) > 0 THEN
+         CAST(count(DISTINCT CASE WHEN host_is_superhost THEN host_id END) AS DOUBLE) / CAST(count(DISTINCT host_id) AS DOUBLE) END
+         AS superhost_share,
+       CAST(sum((30 - availability_30) * price) FILTER (WHERE has_availability) AS DOUBLE)
+         / count(*) FILTER (WHERE has_availability) AS avg_revenue
+FROM silver_listings GROUP BY 1
+"""

@@ -74,3 +74,49 @@ def unmapped_host_neighbourhoods(silver: DataFrame, suburbs: DataFrame, lga_code
     )
     keyed = per_nb.withColumn("__k", name_key(F.col("host_neighbourhood")))
     return lookup_join(keyed, known, "__k", "left_anti").select("host_neighbourhood", "hosts", "rows")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CENSUS_COUNTS_LONG_SQL = "\nUNION ALL\n".join(
+    f"SELECT lga_code_2016, '{stem}' AS stem, '{sex}' AS sex, CAST({stem}_{sex} AS DECIMAL(18,2)) AS value FROM silver_census_g01"
+    for stem in CENSUS_G01_STEMS
+    for sex in CENSUS_SEXES
+)
+
+LGA_AGE_DISTRIBUTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT c.lga_code_2016, l.lga_name, '{b}' AS age_band, c.{b}_p AS persons, "
+    f"CAST(c.{b}_p AS DOUBLE) / CAST(c.tot_p_p AS DOUBLE) AS share "
+    f"FROM silver_census_g01 c LEFT JOIN silver_lga_codes l ON c.lga_code_2016 = 'LGA' || l.lga_code WHERE c.tot_p_p > 0"
+    for b in CENSUS_AGE_BANDS
+)
+
+CENSUS_COVERAGE_GAPS_SQL = """
+WITH k AS (
+  SELECT 'LGA' || lga_code AS key, 1 AS src FROM silver_lga_codes
+  UNION ALL SELECT trim(lga_code_2016, ' '), 2 FROM silver_census_g01
+  UNION ALL SELECT trim(lga_code_2016, ' '), 3 FROM silver_census_g02
+),
+f AS (SELECT key, bool_or(src = 1) AS a, bool_or(src = 2) AS b, bool_or(src = 3) AS c FROM k GROUP BY key)
+SELECT key AS lga_code_2016, a AS in_lga_codes, b AS in_g01, c AS in_g02 FROM f WHERE NOT (a AND b AND c)
+"""
+
+SUBURB_MAPPING_CONFLICTS_SQL = """
+SELECT suburb_key, CAST(count(DISTINCT lga_key) AS INTEGER) AS lga_count, list_sort(list(DISTINCT lga_key)) AS lga_names
+FROM (SELECT lower(trim(suburb_name, ' ')) AS suburb_key, lower(trim(lga_name, ' ')) AS lga_key FROM silver_lga_suburbs)
+GROUP BY 1 HAVING count(DISTINCT lga_key) >= 2
+"""
+
+UNMATCHED_LISTING_NEIGHBOURHOODS_SQL = """
+SELECT listing_neighbourhood, count(*) AS rows FROM silver_listings s
+WHERE NOT EXISTS (SELECT 1 FROM silver_lga_codes l WHERE lower(trim(l.lga_name, ' ')) = lower(trim(s.listing_neighbourhood, ' ')))
+GROUP BY 1
+"""
+
+UNMAPPED_HOST_NEIGHBOURHOODS_SQL = """
+SELECT host_neighbourhood, count(DISTINCT host_id) AS hosts, count(*) AS rows FROM silver_listings s
+WHERE host_neighbourhood <> 'unknown'
+  AND NOT EXISTS (SELECT 1 FROM silver_lga_suburbs m WHERE lower(trim(m.suburb_name, ' ')) = lower(trim(s.host_neighbourhood, ' ')))
+  AND NOT EXISTS (SELECT 1 FROM silver_lga_codes l WHERE lower(trim(l.lga_name, ' ')) = lower(trim(s.host_neighbourhood, ' ')))
+GROUP BY 1
+"""

@@ -95,3 +95,36 @@ def replay(store, observations: DataFrame) -> DataFrame:
         store.publish("host_history", merge_host_batch(history, observations, day))
         history = store.read("host_history")
     return history.select(*HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HOST_OBSERVATIONS_SQL = """
+SELECT host_id, scraped_date, host_name, host_since, host_is_superhost, host_neighbourhood FROM (
+  SELECT *, row_number() OVER (PARTITION BY host_id, scraped_date ORDER BY host_name DESC NULLS LAST,
+         host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST, host_neighbourhood DESC NULLS LAST) AS rn
+  FROM silver_listings WHERE scraped_date IS NOT NULL) WHERE rn = 1
+"""
+
+HOST_HISTORY_COMPACT_SQL = """
+WITH seq AS (
+  SELECT *, lag(scraped_date) OVER w AS prev_date,
+         lag(host_name) OVER w AS p1, lag(host_since) OVER w AS p2, lag(host_is_superhost) OVER w AS p3, lag(host_neighbourhood) OVER w AS p4
+  FROM host_observations WINDOW w AS (PARTITION BY host_id ORDER BY scraped_date)
+),
+starts AS (
+  SELECT host_id, host_name, host_since, host_is_superhost, host_neighbourhood, scraped_date AS valid_from FROM seq
+  WHERE prev_date IS NULL OR host_name IS DISTINCT FROM p1 OR host_since IS DISTINCT FROM p2
+     OR host_is_superhost IS DISTINCT FROM p3 OR host_neighbourhood IS DISTINCT FROM p4
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY host_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY host_id ORDER BY valid_from) IS NULL AS is_current
+FROM starts
+"""
+
+FACT_LISTING_AS_OF_SQL = """
+SELECT s.listing_id, s.scrape_id, s.scraped_date, s.host_id, h.host_name, h.host_is_superhost, h.host_neighbourhood,
+       s.listing_neighbourhood, s.price, s.has_availability, s.availability_30
+FROM silver_listings s LEFT JOIN host_history_compact h
+  ON s.host_id = h.host_id AND h.valid_from <= s.scraped_date AND (h.valid_to IS NULL OR s.scraped_date < h.valid_to)
+"""

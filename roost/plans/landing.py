@@ -192,3 +192,118 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
         F.when(F.col(key).isNull(), F.lit("null")).otherwise(F.lit("duplicate")).alias("reason"),
         "occurrences",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating the same rules over the raw tables, used to test the jobs.
+# Each *_SQL constant is a list of named CTE bodies or a final SELECT.
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in ["", "nan", "NaT", "NaN", "NA", "N/A", "NULL", "null"])
+
+
+def _sql_cell(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
+    )
+
+
+def _sql_int_ok(c: str) -> str:
+    w = f"TRY_CAST(trim({c}, ' ') AS DECIMAL(38,18))"
+    return f"({c} IS NULL OR ({w} IS NOT NULL AND {w} = floor({w}) AND TRY_CAST({w} AS INTEGER) IS NOT NULL))"
+
+
+def _sql_money(c: str) -> str:
+    return f"TRY_CAST(trim({c}, ' ') AS DECIMAL(18,2))"
+
+
+LANDING_CELLS_SQL = (
+    "SELECT e.listing_id, e.scrape_id, e.host_id, e.file_name, e.arrived_at, "
+    + ", ".join(f"{_sql_cell('e.' + c)} AS {c}" for c in LISTING_COLUMNS if c not in ID_COLUMNS)
+    + " FROM listing_extracts e WHERE EXISTS (SELECT 1 FROM (SELECT file_name, max(arrived_at) AS arrived_at "
+    "FROM listing_extracts GROUP BY file_name) d WHERE d.file_name = e.file_name AND d.arrived_at = e.arrived_at)"
+)
+
+
+def _sql_typed(c: str) -> str:
+    if c in ID_COLUMNS:
+        return c
+    if c in DATE_COLUMNS:
+        return f"{_sql_date(c)} AS {c}"
+    if c in FLAG_COLUMNS:
+        return f"coalesce({c} IN ('t', 'True'), false) AS {c}"
+    if c in INT_COLUMNS:
+        return f"CAST(TRY_CAST(trim({c}, ' ') AS DECIMAL(38,18)) AS INTEGER) AS {c}"
+    if c in DECIMAL_COLUMNS:
+        return f"{_sql_money(c)} AS {c}"
+    return c
+
+
+LANDING_LISTINGS_SQL = (
+    "SELECT "
+    + ", ".join(_sql_typed(c) for c in LISTING_COLUMNS)
+    + ", file_name FROM landing_cells WHERE "
+    + " AND ".join(
+        [_sql_int_ok(c) for c in INT_COLUMNS] + [f"({c} IS NULL OR {_sql_money(c)} IS NOT NULL)" for c in DECIMAL_COLUMNS]
+    )
+)
+
+
+def _sql_numeric_lookup(table: str, measures: Sequence[str]) -> str:
+    cells = ", ".join(f"{_sql_cell(m)} AS {m}" for m in measures)
+    typed = ", ".join(f"{_sql_money(m)} AS {m}" for m in measures)
+    ok = " AND ".join(f"({m} IS NULL OR {_sql_money(m)} IS NOT NULL)" for m in measures)
+    return f"SELECT lga_code_2016, {typed} FROM (SELECT lga_code_2016, {cells} FROM {table}) WHERE {ok}"
+
+
+LANDING_CENSUS_G01_SQL = _sql_numeric_lookup("census_g01", CENSUS_G01_MEASURES)
+LANDING_CENSUS_G02_SQL = _sql_numeric_lookup("census_g02", CENSUS_G02_MEASURES)
+LANDING_LGA_CODES_SQL = f"SELECT {_sql_cell('lga_code')} AS lga_code, {_sql_cell('lga_name')} AS lga_name FROM lga_codes"
+LANDING_LGA_SUBURBS_SQL = (
+    f"SELECT {_sql_cell('suburb_name')} AS suburb_name, {_sql_cell('lga_name')} AS lga_name FROM lga_suburbs"
+)
+
+CHECK_LGA_CODE_KEY_SQL = """
+SELECT lga_code, CASE WHEN lga_code IS NULL THEN 'null' ELSE 'duplicate' END AS reason, count(*) AS occurrences
+FROM lga_codes GROUP BY lga_code HAVING lga_code IS NULL OR count(*) > 1
+"""
+
+
+def _sql_violation(c: str) -> str | None:
+    v = _sql_cell(c)
+    w = f"TRY_CAST(trim({v}, ' ') AS DECIMAL(38,18))"
+    if c in INT_COLUMNS:
+        return (
+            f"CASE WHEN {v} IS NULL THEN NULL WHEN {w} IS NULL THEN 'not_a_number' "
+            f"WHEN {w} <> floor({w}) OR TRY_CAST({w} AS INTEGER) IS NULL THEN 'not_an_integer' END"
+        )
+    if c in DECIMAL_COLUMNS:
+        return f"CASE WHEN {v} IS NOT NULL AND {_sql_money(v)} IS NULL THEN 'not_a_number' END"
+    if c in DATE_COLUMNS:
+        return f"CASE WHEN {v} IS NOT NULL AND ({_sql_date(v)}) IS NULL THEN 'bad_date' END"
+    if c in FLAG_COLUMNS:
+        return f"CASE WHEN {v} IS NOT NULL AND {v} NOT IN ('t', 'f', 'True', 'False') THEN 'bad_flag' END"
+    return None
+
+
+EXTRACT_CELL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, arrived_at, listing_id, '{c}' AS column_name, {c} AS value, r AS reason "
+    f"FROM (SELECT *, {_sql_violation(c)} AS r FROM listing_extracts) WHERE r IS NOT NULL"
+    for c in LISTING_COLUMNS
+    if _sql_violation(c) is not None
+)
+
+ALL_DELIVERY_CELLS_SQL = (
+    "SELECT e.listing_id, e.scrape_id, e.host_id, e.file_name, e.arrived_at, "
+    + ", ".join(f"{_sql_cell('e.' + c)} AS {c}" for c in LISTING_COLUMNS if c not in ID_COLUMNS)
+    + " FROM listing_extracts e"
+)
+
+ALL_DELIVERY_LISTINGS_SQL = LANDING_LISTINGS_SQL.replace(
+    ", file_name FROM landing_cells WHERE ", ", file_name, arrived_at FROM all_delivery_cells WHERE "
+)

@@ -238,3 +238,130 @@ def mart_host_neighbourhood_fixed(enriched: DataFrame, lgas: DataFrame, suburbs:
     lga_names = lgas.select(F.col("lga_name").alias("host_neighbourhood_lga"))
     rows = join_on_names(resolved, lga_names, "__lga_key", "host_neighbourhood_lga", "left")
     return _host_neighbourhood_measures(rows)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over ``fact_with_host`` (fact rows with the current host's id and
+# superhost flag). Rounding to 2 decimals of 100 * n / d uses integer arithmetic.
+
+
+def _sql_round_percent(n: str, d: str) -> str:
+    return f"CASE WHEN ({d}) <> 0 THEN CAST(sign({n}) * ((abs({n}) * 20000 + ({d})) // (2 * ({d}))) AS DOUBLE) / 100 END"
+
+
+def _sql_mean(expr: str, cond: str) -> str:
+    return f"CAST(sum({expr}) FILTER (WHERE {cond}) AS DOUBLE) / count({expr}) FILTER (WHERE {cond})"
+
+
+_LISTING_NEIGHBOURHOOD_AGG_SQL = f"""
+agg AS (
+  SELECT listing_neighbourhood, strftime(scraped_date, '%Y-%m') AS month_year,
+         count(DISTINCT listing_id) AS total_listings,
+         count(DISTINCT CASE WHEN has_availability THEN listing_id END) AS active_listings,
+         count(DISTINCT CASE WHEN NOT has_availability THEN listing_id END) AS inactive_listings,
+         count(DISTINCT host_id) AS distinct_hosts,
+         count(DISTINCT CASE WHEN host_is_superhost THEN host_id END) AS superhosts,
+         {_sql_mean('review_scores_rating', 'has_availability')} AS avg_review_score,
+         min(price) FILTER (WHERE has_availability) AS min_price,
+         max(price) FILTER (WHERE has_availability) AS max_price,
+         quantile_cont(CAST(price * 100 AS BIGINT), 0.5) FILTER (WHERE has_availability) / 100.0 AS median_price,
+         {_sql_mean('price', 'has_availability')} AS avg_price,
+         CAST(sum(30 - availability_30) AS BIGINT) AS total_stays,
+         {_sql_mean('(30 - availability_30) * price', 'has_availability')} AS avg_estimated_revenue_per_active_listing
+  FROM fact_with_host GROUP BY 1, 2
+),
+lagged AS (
+  SELECT *, lag(active_listings) OVER w AS prev_active, lag(inactive_listings) OVER w AS prev_inactive
+  FROM agg WINDOW w AS (PARTITION BY listing_neighbourhood ORDER BY month_year ASC NULLS LAST)
+)"""
+
+
+def _listing_neighbourhood_sql(active_change: str, inactive_change: str) -> str:
+    return f"""WITH {_LISTING_NEIGHBOURHOOD_AGG_SQL}
+SELECT listing_neighbourhood, month_year,
+       {_sql_round_percent('active_listings', 'total_listings')} AS active_listings_rate,
+       min_price, max_price, CAST(median_price AS DOUBLE) AS median_price, avg_price, distinct_hosts,
+       {_sql_round_percent('superhosts', 'distinct_hosts')} AS superhost_rate,
+       avg_review_score,
+       {active_change} AS pct_change_active_listings,
+       {inactive_change} AS pct_change_inactive_listings,
+       total_stays, avg_estimated_revenue_per_active_listing
+FROM lagged"""
+
+
+MART_LISTING_NEIGHBOURHOOD_SQL = _listing_neighbourhood_sql(
+    "CASE WHEN prev_active <> 0 THEN CAST(100 * ((active_listings - prev_active) // prev_active) AS DOUBLE) END",
+    "CASE WHEN prev_inactive <> 0 THEN CAST(100 * ((inactive_listings - prev_inactive) // prev_inactive) AS DOUBLE) END",
+)
+
+MART_LISTING_NEIGHBOURHOOD_FIXED_SQL = _listing_neighbourhood_sql(
+    _sql_round_percent("active_listings - prev_active", "prev_active"),
+    _sql_round_percent("inactive_listings - prev_inactive", "prev_inactive"),
+)
+
+MART_PROPERTY_TYPE_SQL = f"""
+WITH agg AS (
+  SELECT property_type, room_type, accommodates, CAST(date_trunc('month', scraped_date) AS DATE) AS month_start,
+         count(*) AS n, count(*) FILTER (WHERE has_availability) AS a,
+         min(price) FILTER (WHERE has_availability) AS min_price,
+         max(price) FILTER (WHERE has_availability) AS max_price,
+         quantile_cont(CAST(price * 100 AS BIGINT), 0.5) FILTER (WHERE has_availability) / 100.0 AS median_price,
+         {_sql_mean('price', 'has_availability')} AS avg_price,
+         count(DISTINCT CASE WHEN has_availability THEN host_id END) AS distinct_hosts,
+         count(DISTINCT host_id) AS all_hosts,
+         count(*) FILTER (WHERE has_availability AND host_is_superhost) AS superhost_rows,
+         {_sql_mean('review_scores_rating', 'has_availability')} AS avg_review_score,
+         CAST(coalesce(sum(30 - availability_30) FILTER (WHERE has_availability), 0) AS BIGINT) AS total_stays,
+         coalesce(sum((30 - availability_30) * price) FILTER (WHERE has_availability), 0) AS revenue
+  FROM fact_with_host GROUP BY 1, 2, 3, 4
+),
+lagged AS (
+  SELECT *, lag(a) OVER w AS prev_a, lag(n - a) OVER w AS prev_i
+  FROM agg WINDOW w AS (PARTITION BY property_type, room_type, accommodates ORDER BY month_start ASC NULLS LAST)
+)
+SELECT property_type, room_type, accommodates, month_start,
+       CAST(a AS DOUBLE) / CAST(n AS DOUBLE) * 100.0 AS active_listing_rate,
+       min_price, max_price, CAST(median_price AS DOUBLE) AS median_price, avg_price, distinct_hosts,
+       CASE WHEN all_hosts = 0 THEN 0.0 ELSE CAST(superhost_rows AS DOUBLE) / CAST(all_hosts AS DOUBLE) END * 100.0 AS superhost_rate,
+       avg_review_score,
+       CASE WHEN prev_a <> 0 THEN CAST(a - prev_a AS DOUBLE) / CAST(prev_a AS DOUBLE) * 100.0 END AS pct_change_active,
+       CASE WHEN prev_i <> 0 THEN CAST((n - a) - prev_i AS DOUBLE) / CAST(prev_i AS DOUBLE) * 100.0 END AS pct_change_inactive,
+       total_stays,
+       CASE WHEN a = 0 THEN 0.0 ELSE CAST(revenue AS DOUBLE) / CAST(a AS DOUBLE) END AS avg_estimated_revenue_per_active_listing
+FROM lagged
+"""
+
+
+def _host_neighbourhood_sql(rows: str) -> str:
+    return f"""
+WITH rows AS ({rows}),
+agg AS (
+  SELECT host_neighbourhood_lga, strftime(scraped_date, '%Y-%m') AS year_month,
+         count(DISTINCT host_id) AS distinct_hosts,
+         coalesce(sum((30 - availability_30) * price) FILTER (WHERE has_availability), 0) AS revenue,
+         count(*) FILTER (WHERE has_availability) AS active_rows
+  FROM rows GROUP BY 1, 2
+)
+SELECT host_neighbourhood_lga, year_month, distinct_hosts,
+       CASE WHEN active_rows = 0 THEN 0.0 ELSE CAST(revenue AS DOUBLE) / CAST(active_rows AS DOUBLE) END
+         AS estimated_revenue_per_active_listing,
+       CASE WHEN distinct_hosts = 0 THEN 0.0 ELSE CAST(revenue AS DOUBLE) / CAST(distinct_hosts AS DOUBLE) END
+         AS estimated_revenue_per_host
+FROM agg
+"""
+
+
+MART_HOST_NEIGHBOURHOOD_SQL = _host_neighbourhood_sql(
+    """SELECT f.*, l.lga_name AS host_neighbourhood_lga FROM fact_with_host f
+       LEFT JOIN dim_lga l ON lower(trim(f.host_neighbourhood, ' ')) = lower(trim(l.lga_name, ' '))"""
+)
+
+MART_HOST_NEIGHBOURHOOD_FIXED_SQL = _host_neighbourhood_sql(
+    """SELECT f.*, l.lga_name AS host_neighbourhood_lga
+       FROM (SELECT f.*, coalesce(m.lga_key, lower(trim(f.host_neighbourhood, ' '))) AS resolved
+             FROM fact_with_host f
+             LEFT JOIN (SELECT lower(trim(suburb_name, ' ')) AS suburb_key, min(lower(trim(lga_name, ' '))) AS lga_key
+                        FROM silver_lga_suburbs GROUP BY 1) m
+                    ON lower(trim(f.host_neighbourhood, ' ')) = m.suburb_key) f
+       LEFT JOIN dim_lga l ON f.resolved = lower(trim(l.lga_name, ' '))"""
+)

@@ -73,3 +73,47 @@ def silver_lga_suburbs(landing: DataFrame) -> DataFrame:
     return t.where(
         F.col("suburb_name").isNotNull() & (F.col("suburb_name") != "") & F.col("lga_name").isNotNull() & (F.col("lga_name") != "")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _sql_text(c: str) -> str:
+    return f"coalesce(nullif(lower(trim({c}, ' ')), ''), 'unknown') AS {c}"
+
+
+def _sql_silver_listing(c: str) -> str:
+    if c in TEXT_COLUMNS:
+        return _sql_text(c)
+    if c in INT_COLUMNS or c in DECIMAL_COLUMNS:
+        return f"coalesce({c}, 0) AS {c}"
+    if c in FLAG_COLUMNS:
+        return f"coalesce({c}, false) AS {c}"
+    return c
+
+
+SILVER_LISTINGS_SQL = "SELECT " + ", ".join(_sql_silver_listing(c) for c in LISTING_COLUMNS) + " FROM landing_listings"
+
+SILVER_CENSUS_G01_SQL = (
+    "SELECT trim(lga_code_2016, ' ') AS lga_code_2016, "
+    + ", ".join(f"CASE WHEN {t} >= 0 THEN {t} END AS {t}" for t in CENSUS_TOTALS)
+    + ", "
+    + ", ".join(f"coalesce({m}, 0) AS {m}" for m in CENSUS_G01_MEASURES if m not in CENSUS_TOTALS)
+    + " FROM landing_census_g01 WHERE lga_code_2016 IS NOT NULL"
+)
+
+SILVER_CENSUS_G02_SQL = (
+    "SELECT trim(lga_code_2016, ' ') AS lga_code_2016, "
+    + ", ".join(f"coalesce({m}, 0) AS {m}" for m in CENSUS_G02_MEASURES)
+    + " FROM landing_census_g02 WHERE lga_code_2016 IS NOT NULL"
+)
+
+SILVER_LGA_CODES_SQL = """
+SELECT * FROM (SELECT trim(lga_code, ' ') AS lga_code, trim(lga_name, ' ') AS lga_name FROM landing_lga_codes)
+WHERE lga_code IS NOT NULL AND lga_code <> ''
+"""
+
+SILVER_LGA_SUBURBS_SQL = """
+SELECT * FROM (SELECT trim(suburb_name, ' ') AS suburb_name, trim(lga_name, ' ') AS lga_name FROM landing_lga_suburbs)
+WHERE suburb_name IS NOT NULL AND suburb_name <> '' AND lga_name IS NOT NULL AND lga_name <> ''
+"""

@@ -189,3 +189,74 @@ def attach_current_host(fact: DataFrame, dim_host_table: DataFrame) -> DataFrame
 def scrape_month(fact: DataFrame) -> Column:
     """Partition value of a fact row: the first day of its scrape month."""
     return month_start(F.col("scraped_date"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the silver views; the snapshot window starts 12 months before
+# the default as_of (2021-04-30), inclusive.
+
+SNAPSHOT_HOSTS_SQL = """
+SELECT host_id, host_name, host_since, host_is_superhost, host_neighbourhood, scraped_date
+FROM silver_listings WHERE scraped_date >= DATE '2021-04-30' - INTERVAL 12 MONTH
+"""
+
+SNAPSHOT_PROPERTIES_SQL = """
+SELECT md5(property_type || '|' || room_type || '|' || CAST(accommodates AS VARCHAR)) AS property_id,
+       property_type, room_type, accommodates, scraped_date
+FROM (SELECT DISTINCT property_type, room_type, accommodates, scraped_date FROM silver_listings
+      WHERE scraped_date >= DATE '2021-04-30' - INTERVAL 12 MONTH)
+"""
+
+SNAPSHOT_ROOM_TYPES_SQL = """
+SELECT md5(room_type) AS room_type_id, room_type, scraped_date
+FROM (SELECT DISTINCT room_type, scraped_date FROM silver_listings
+      WHERE scraped_date >= DATE '2021-04-30' - INTERVAL 12 MONTH)
+"""
+
+DIM_HOST_SQL = """
+SELECT host_id, host_name, host_since, host_is_superhost, host_neighbourhood,
+       scraped_date AS effective_from,
+       lead(scraped_date) OVER w AS effective_to,
+       lead(scraped_date) OVER w IS NULL AS is_current
+FROM snapshot_hosts
+WINDOW w AS (PARTITION BY host_id ORDER BY scraped_date, host_name NULLS FIRST, host_since NULLS FIRST,
+             host_is_superhost NULLS FIRST, host_neighbourhood NULLS FIRST)
+"""
+
+DIM_PROPERTY_SQL = """
+SELECT property_id, property_type, room_type, accommodates, scraped_date AS effective_from,
+       lead(scraped_date) OVER (PARTITION BY property_id ORDER BY scraped_date) AS effective_to,
+       lead(scraped_date) OVER (PARTITION BY property_id ORDER BY scraped_date) IS NULL AS is_current
+FROM snapshot_properties
+"""
+
+DIM_ROOM_TYPE_SQL = """
+SELECT room_type_id, room_type, scraped_date AS effective_from,
+       lead(scraped_date) OVER (PARTITION BY room_type_id ORDER BY scraped_date) AS effective_to,
+       lead(scraped_date) OVER (PARTITION BY room_type_id ORDER BY scraped_date) IS NULL AS is_current
+FROM snapshot_room_types
+"""
+
+DIM_LGA_SQL = "SELECT md5(lga_code) AS lga_id, lga_code, lga_name FROM silver_lga_codes"
+
+CURRENT_HOSTS_SQL = "SELECT host_id, host_is_superhost FROM dim_host WHERE is_current"
+
+FACT_WITH_HOST_SQL = """
+SELECT s.listing_id, s.scrape_id, s.scraped_date, h.host_id AS dim_host_id, p.property_id AS dim_property_id,
+       r.room_type_id AS dim_roomtype_id, md5(s.listing_neighbourhood || '|' || s.host_neighbourhood) AS dim_neighbourhood_id,
+       s.price, s.has_availability, s.availability_30, s.number_of_reviews, s.review_scores_rating,
+       s.property_type, s.room_type, s.accommodates, s.listing_neighbourhood, s.host_neighbourhood,
+       h.host_id AS host_id, h.host_is_superhost AS host_is_superhost
+FROM silver_listings s
+LEFT JOIN current_hosts h ON s.host_id = h.host_id
+LEFT JOIN (SELECT property_id FROM dim_property WHERE is_current) p
+       ON md5(s.property_type || '|' || s.room_type || '|' || CAST(s.accommodates AS VARCHAR)) = p.property_id
+LEFT JOIN (SELECT room_type_id FROM dim_room_type WHERE is_current) r ON md5(s.room_type) = r.room_type_id
+"""
+
+FACT_LISTING_SQL = """
+SELECT listing_id, scrape_id, scraped_date, dim_host_id, dim_property_id, dim_roomtype_id, dim_neighbourhood_id,
+       price, has_availability, availability_30, number_of_reviews, review_scores_rating, property_type, room_type,
+       accommodates, listing_neighbourhood, host_neighbourhood
+FROM fact_with_host
+"""

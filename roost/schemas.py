@@ -82,6 +82,7 @@ TRUE_FLAGS = ["t", "True"]
 
 # Accepted date layouts: ISO and day-first with optional zero padding.
 DATE_FORMATS = ["yyyy-MM-dd", "d/M/yyyy"]
+DATE_SHAPES = {"yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"}
 
 # Census G01 person-count stems in the order of the census table; each carries
 # the suffixes _m, _f and _p (male, female, persons).
