@@ -48,20 +48,32 @@ def parse_money(c: Column) -> Column:
     return F.trim(c).try_cast(MONEY)
 
 
+# Integer texts with at most nine digits and an optional all-zero fraction; they
+# take a fast path that gives the same value as the exact decimal path.
+_PLAIN_INT = r"^[0-9]{1,9}$"
+_ZERO_FRACTION_INT = r"^[0-9]{1,9}\.0+$"
+
+
 def parse_int(c: Column) -> Column:
     """Integer of the space-trimmed text; a zero fraction is accepted (2.0 is 2).
 
     Null when the text is not a number, has a non-zero fraction or overflows.
     """
-    wide = F.trim(c).try_cast(_WIDE_DECIMAL)
-    return F.when(wide == F.floor(wide), wide.try_cast(T.IntegerType()))
+    t = F.trim(c)
+    wide = t.try_cast(_WIDE_DECIMAL)
+    return (
+        F.when(t.rlike(_PLAIN_INT), t.try_cast(T.IntegerType()))
+        .when(t.rlike(_ZERO_FRACTION_INT), F.substring_index(t, ".", 1).try_cast(T.IntegerType()))
+        .when(wide == F.floor(wide), wide.try_cast(T.IntegerType()))
+    )
 
 
 def int_violation(c: Column) -> Column:
     """Reason an integer cell cannot land, or null when it can (or is null)."""
-    wide = F.trim(c).try_cast(_WIDE_DECIMAL)
+    t = F.trim(c)
+    wide = t.try_cast(_WIDE_DECIMAL)
     return (
-        F.when(c.isNull(), None)
+        F.when(c.isNull() | t.rlike(_PLAIN_INT) | t.rlike(_ZERO_FRACTION_INT), None)
         .when(wide.isNull(), F.lit("not_a_number"))
         .when((wide != F.floor(wide)) | wide.try_cast(T.IntegerType()).isNull(), F.lit("not_an_integer"))
     )
@@ -100,3 +112,23 @@ def normalize_text(c: Column, default: str = "unknown") -> Column:
 def blank_to_null(c: Column) -> Column:
     """Trimmed text, null when empty after trimming."""
     return F.nullif(F.trim(c), F.lit(""))
+
+
+# SQL-text forms of the same rules, for wide tables: a projection over a hundred
+# columns is sent to the JVM as one ``selectExpr`` call instead of thousands of
+# Column calls.
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def null_if_token_sql(name: str) -> str:
+    return f"CASE WHEN `{name}` IN ({_TOKENS_SQL}) THEN NULL ELSE `{name}` END"
+
+
+def parse_money_sql(name: str) -> str:
+    return f"TRY_CAST(TRIM({null_if_token_sql(name)}) AS DECIMAL(18,2))"
+
+
+def money_ok_sql(name: str) -> str:
+    """True when the cell is missing or reads as a decimal(18,2)."""
+    return f"({null_if_token_sql(name)} IS NULL OR {parse_money_sql(name)} IS NOT NULL)"

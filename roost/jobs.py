@@ -9,15 +9,28 @@ work root (``spark.checkpoint.dir``) and return the table as read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roost.plans import activity, audits, census, host_history, landing, loads, marts, questions, silver, star, warehouse
 from roost.sources.raw import RawTables
+from roost.session import tune
 from roost.sources.tables import TableStore, fresh_folder
 
 
+def job(fn):
+    """Mark a (spark, source_dir) entry point; applies the session's job settings."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        tune(spark)
+        return fn(spark, source_dir)
+
+    return run
+
+
 class Layers:
     """Lazy warehouse layers derived from one source folder."""
 
@@ -68,7 +81,6 @@ class Layers:
             s,
             star.snapshot_hosts(s, self.as_of),
             star.snapshot_properties(s, self.as_of),
-            star.snapshot_room_types(s, self.as_of),
         )
 
     def fact(self) -> DataFrame:
@@ -98,16 +110,19 @@ def _ordered_view(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
 # ------------------------------------------------------------------ landing
 
 
+@job
 def ingest_listing_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing listings of every file's latest delivery, stored by file."""
     return loads.ingest_all(_store(spark, "landing"), RawTables(spark, source_dir))
 
 
+@job
 def load_initial_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load: the May 2020 file and the four lookups replace the landing tables."""
     return loads.load_initial(_store(spark, "landing"), RawTables(spark, source_dir))
 
 
+@job
 def append_monthly_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load, then the eleven later files appended in calendar order."""
     store = _store(spark, "landing")
@@ -117,11 +132,13 @@ def append_monthly_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.append_months(store, raw, names[1:])
 
 
+@job
 def reload_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload all twelve files into an empty landing table (replacing their months)."""
     return loads.reload_months(_store(spark, "landing"), RawTables(spark, source_dir), loads.extract_file_names())
 
 
+@job
 def ingest_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     store = _store(spark, "landing")
@@ -130,6 +147,7 @@ def ingest_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("census_g02")
 
 
+@job
 def ingest_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing LGA codes; primary-key violations are stored as a report."""
     raw = RawTables(spark, source_dir)
@@ -140,15 +158,18 @@ def ingest_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("lga_codes")
 
 
+@job
 def ingest_lga_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "lga_suburbs", landing.ingest_lga_suburbs(RawTables(spark, source_dir).lga_suburbs))
 
 
+@job
 def check_lga_code_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated or null LGA codes in the code list as delivered."""
     return landing.check_primary_key(RawTables(spark, source_dir).lga_codes, "lga_code")
 
 
+@job
 def upsert_listing_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed listing-scrape table built by merging each delivery in arrival order."""
     return loads.upsert_deliveries(_store(spark, "upsert"), RawTables(spark, source_dir).listing_extracts)
@@ -157,22 +178,27 @@ def upsert_listing_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ silver
 
 
+@job
 def silver_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "silver_listings", Layers(spark, source_dir).silver_listings())
 
 
+@job
 def silver_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "silver_census_g02", Layers(spark, source_dir).silver_census_g02())
 
 
+@job
 def silver_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "silver_lga_codes", Layers(spark, source_dir).silver_lga_codes())
 
 
+@job
 def silver_lga_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "silver_lga_suburbs", Layers(spark, source_dir).silver_lga_suburbs())
 
 
+@job
 def dedupe_listing_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.dedupe_listing_scrapes(Layers(spark, source_dir).landing_listings())
 
@@ -180,40 +206,48 @@ def dedupe_listing_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ star schema
 
 
+@job
 def snapshot_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "snapshot_hosts", star.snapshot_hosts(s, star.DEFAULT_AS_OF))
 
 
+@job
 def snapshot_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "snapshot_properties", star.snapshot_properties(s, star.DEFAULT_AS_OF))
 
 
+@job
 def snapshot_room_types(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "snapshot_room_types", star.snapshot_room_types(s, star.DEFAULT_AS_OF))
 
 
+@job
 def dim_host(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "dim_host", star.dim_host(star.snapshot_hosts(s, star.DEFAULT_AS_OF)))
 
 
+@job
 def dim_property(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "dim_property", star.dim_property(star.snapshot_properties(s, star.DEFAULT_AS_OF)))
 
 
+@job
 def dim_room_type(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "dim_room_type", star.dim_room_type(star.snapshot_room_types(s, star.DEFAULT_AS_OF)))
 
 
+@job
 def dim_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "dim_lga", Layers(spark, source_dir).dim_lga())
 
 
+@job
 def fact_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing fact stored by scrape month."""
     fact = Layers(spark, source_dir).fact()
@@ -225,10 +259,12 @@ def fact_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ host history
 
 
+@job
 def host_history_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     return host_history.host_history_compact(Layers(spark, source_dir).host_observations())
 
 
+@job
 def scd2_merge_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the latest scrape date into the history of the earlier dates."""
     obs = _stored(spark, "host_observations", Layers(spark, source_dir).host_observations())
@@ -236,12 +272,14 @@ def scd2_merge_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "host_history", host_history.scd2_merge_hosts(obs, latest))
 
 
+@job
 def replay_host_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host history built by merging every scrape date's batch in date order."""
     obs = _stored(spark, "host_observations", Layers(spark, source_dir).host_observations(), ["scraped_date"])
     return host_history.replay(TableStore(spark, fresh_folder(spark, "host-history")), obs)
 
 
+@job
 def fact_listing_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     s = layers.silver_listings()
@@ -251,34 +289,40 @@ def fact_listing_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ marts
 
 
+@job
 def mart_listing_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly listing-neighbourhood mart, published as an ordered view."""
     df = marts.mart_listing_neighbourhood(Layers(spark, source_dir).enriched_fact())
     return _ordered_view(df, "dm_listing_neighbourhood", ["listing_neighbourhood", "month_year"])
 
 
+@job
 def mart_listing_neighbourhood_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     df = marts.mart_listing_neighbourhood_fixed(Layers(spark, source_dir).enriched_fact())
     return _ordered_view(df, "dm_listing_neighbourhood_fixed", ["listing_neighbourhood", "month_year"])
 
 
+@job
 def mart_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
     df = marts.mart_property_type(Layers(spark, source_dir).enriched_fact())
     return _ordered_view(df, "dm_property_type", ["property_type", "room_type", "accommodates", "month_start"])
 
 
+@job
 def mart_host_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     df = marts.mart_host_neighbourhood(layers.enriched_fact(), layers.dim_lga())
     return _ordered_view(df, "dm_host_neighbourhood", ["host_neighbourhood_lga", "year_month"])
 
 
+@job
 def mart_host_neighbourhood_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     df = marts.mart_host_neighbourhood_fixed(layers.enriched_fact(), layers.dim_lga(), layers.silver_lga_suburbs())
     return _ordered_view(df, "dm_host_neighbourhood_fixed", ["host_neighbourhood_lga", "year_month"])
 
 
+@job
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every layer into a fresh warehouse folder; returns the stored mart."""
     return warehouse.build_warehouse(_store(spark, "warehouse"), RawTables(spark, source_dir))
@@ -287,46 +331,55 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ questions
 
 
+@job
 def top_bottom_lga_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     mart = marts.mart_listing_neighbourhood(layers.enriched_fact())
     return questions.top_bottom_lga_demographics(mart, layers.dim_lga(), layers.silver_census_g01(), layers.silver_census_g02())
 
 
+@job
 def age_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.age_revenue_correlation(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
 
 
+@job
 def income_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.income_revenue_correlation(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
 
 
+@job
 def rent_vs_revenue_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.rent_vs_revenue_by_lga(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
 
 
+@job
 def best_listing_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return questions.best_listing_type(Layers(spark, source_dir).fact())
 
 
+@job
 def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.host_concentration(layers.fact(), layers.dim_lga())
 
 
+@job
 def host_concentration_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.host_concentration_fixed(layers.fact(), layers.dim_lga())
 
 
+@job
 def mortgage_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.mortgage_coverage(layers.landing_listings(), layers.landing_lga_suburbs(), layers.landing_census_g02())
 
 
+@job
 def mortgage_coverage_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.mortgage_coverage_fixed(
@@ -334,6 +387,7 @@ def mortgage_coverage_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def lga_listing_density(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return questions.lga_listing_density(layers.silver_listings(), layers.dim_lga(), layers.silver_census_g01())
@@ -343,12 +397,14 @@ def lga_listing_density(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver_report(fn):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A job running a silver-listings report over the raw tables."""
+
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(Layers(spark, source_dir).silver_listings())
 
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return job(run)
 
 
 listing_lifecycle = _silver_report(activity.listing_lifecycle)
@@ -370,29 +426,35 @@ approx_price_quantiles = _silver_report(activity.approx_price_quantiles)
 # ------------------------------------------------------------------ census and geography
 
 
+@job
 def census_counts_long(spark: SparkSession, source_dir: str) -> DataFrame:
     return census.census_counts_long(Layers(spark, source_dir).silver_census_g01())
 
 
+@job
 def lga_age_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return census.lga_age_distribution(layers.silver_census_g01(), layers.silver_lga_codes())
 
 
+@job
 def census_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return census.census_coverage_gaps(layers.silver_lga_codes(), layers.silver_census_g01(), layers.silver_census_g02())
 
 
+@job
 def suburb_mapping_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return census.suburb_mapping_conflicts(Layers(spark, source_dir).silver_lga_suburbs())
 
 
+@job
 def unmatched_listing_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return census.unmatched_listing_neighbourhoods(layers.silver_listings(), layers.silver_lga_codes())
 
 
+@job
 def unmapped_host_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return census.unmapped_host_neighbourhoods(layers.silver_listings(), layers.silver_lga_suburbs(), layers.silver_lga_codes())
@@ -401,25 +463,31 @@ def unmapped_host_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFr
 # ------------------------------------------------------------------ delivery audits
 
 
+@job
 def normalize_extract_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.normalize_extract_headers(RawTables(spark, source_dir).extract_files)
 
 
+@job
 def extract_cell_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.cell_violations(RawTables(spark, source_dir).listing_extracts)
 
 
+@job
 def duplicate_scrape_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.duplicate_scrape_rows(Layers(spark, source_dir).landing_listings())
 
 
+@job
 def late_scrape_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.late_scrape_rows(Layers(spark, source_dir).landing_listings())
 
 
+@job
 def extract_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.extract_null_profile(RawTables(spark, source_dir).listing_extracts)
 
 
+@job
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.delivery_audit(RawTables(spark, source_dir).listing_extracts)

@@ -14,14 +14,11 @@ from roost.schemas import CENSUS_AGE_BANDS, CENSUS_G01_STEMS, CENSUS_SEXES
 
 def census_counts_long(census_counts: DataFrame) -> DataFrame:
     """Wide census person counts to one row per LGA, stem and sex (nulls kept)."""
-    cells = F.array(
-        *[
-            F.struct(F.lit(stem).alias("stem"), F.lit(sex).alias("sex"), F.col(f"{stem}_{sex}").cast("decimal(18,2)").alias("value"))
-            for stem in CENSUS_G01_STEMS
-            for sex in CENSUS_SEXES
-        ]
+    triples = ", ".join(
+        f"'{stem}', '{sex}', CAST(`{stem}_{sex}` AS DECIMAL(18,2))" for stem in CENSUS_G01_STEMS for sex in CENSUS_SEXES
     )
-    return census_counts.select("lga_code_2016", F.inline(cells))
+    n = len(CENSUS_G01_STEMS) * len(CENSUS_SEXES)
+    return census_counts.selectExpr("lga_code_2016", f"stack({n}, {triples}) AS (stem, sex, value)")
 
 
 def lga_age_distribution(census_counts: DataFrame, lga_codes: DataFrame) -> DataFrame:

@@ -68,13 +68,33 @@ def typed_listing_columns() -> list[Column]:
     return out
 
 
-def _numeric_problems() -> Column:
-    """Array of (column_name, value, reason) for numeric cells that cannot land."""
-    items = []
+def _numeric_reasons() -> list[tuple[str, Column]]:
+    """(column, reason-or-null) for each numeric column of a raw extract row."""
+    out = []
     for name in INT_COLUMNS + DECIMAL_COLUMNS:
         reason = C.int_violation(_cell(name)) if name in INT_COLUMNS else C.money_violation(_cell(name))
-        items.append(F.when(reason.isNotNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), reason.alias("reason"))))
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+        out.append((name, reason))
+    return out
+
+
+def readable_numbers() -> Column:
+    """True when every numeric cell of the row is missing or readable.
+
+    A plain conjunction keeps the filter inside generated code.
+    """
+    cond = F.lit(True)
+    for _, reason in _numeric_reasons():
+        cond = cond & reason.isNull()
+    return cond
+
+
+def _explode_reasons(df: DataFrame, reasons: list[tuple[str, Column]], keep: list[str]) -> DataFrame:
+    items = [
+        F.when(r.isNotNull(), F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value"), r.alias("reason")))
+        for n, r in reasons
+    ]
+    exploded = df.select(*keep, F.explode(F.array(*items)).alias("__p")).where(F.col("__p").isNotNull())
+    return exploded.select(*keep, "__p.column_name", "__p.value", "__p.reason")
 
 
 def land_listings(extracts: DataFrame) -> DataFrame:
@@ -82,16 +102,16 @@ def land_listings(extracts: DataFrame) -> DataFrame:
 
     Repeated and late rows stay; only rows with an unreadable number are left out.
     """
-    readable = extracts.where(F.size(_numeric_problems()) == 0)
-    return readable.select(*typed_listing_columns(), F.col("file_name"))
+    return extracts.where(readable_numbers()).select(*typed_listing_columns(), F.col("file_name"))
 
 
 def quarantine_listings(extracts: DataFrame) -> DataFrame:
-    """One row per unreadable numeric cell of the extract rows."""
-    return (
-        extracts.select("file_name", "arrived_at", "listing_id", "scrape_id", F.explode(_numeric_problems()).alias("p"))
-        .select("file_name", "arrived_at", "listing_id", "scrape_id", "p.column_name", "p.value", "p.reason")
-    )
+    """One row per unreadable numeric cell of the extract rows.
+
+    Only rows that fail the readability test are exploded into cells.
+    """
+    bad_rows = extracts.where(~readable_numbers())
+    return _explode_reasons(bad_rows, _numeric_reasons(), ["file_name", "arrived_at", "listing_id", "scrape_id"])
 
 
 def ingest_listing_extracts(extracts: DataFrame) -> DataFrame:
@@ -104,23 +124,20 @@ def cell_violations(extracts: DataFrame) -> DataFrame:
 
     Null cells and missing-value tokens are never violations.
     """
-    items = []
+    reasons = []
     for name in LISTING_COLUMNS:
         if name in INT_COLUMNS:
-            reason = C.int_violation(_cell(name))
+            reasons.append((name, C.int_violation(_cell(name))))
         elif name in DECIMAL_COLUMNS:
-            reason = C.money_violation(_cell(name))
+            reasons.append((name, C.money_violation(_cell(name))))
         elif name in DATE_COLUMNS:
-            reason = C.date_violation(_cell(name))
+            reasons.append((name, C.date_violation(_cell(name))))
         elif name in FLAG_COLUMNS:
-            reason = C.flag_violation(_cell(name))
-        else:
-            continue
-        items.append(F.when(reason.isNotNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), reason.alias("reason"))))
-    found = F.filter(F.array(*items), lambda x: x.isNotNull())
-    return extracts.select("file_name", "arrived_at", "listing_id", F.explode(found).alias("v")).select(
-        "file_name", "arrived_at", "listing_id", "v.column_name", "v.value", "v.reason"
-    )
+            reasons.append((name, C.flag_violation(_cell(name))))
+    any_bad = F.lit(False)
+    for _, r in reasons:
+        any_bad = any_bad | r.isNotNull()
+    return _explode_reasons(extracts.where(any_bad), reasons, ["file_name", "arrived_at", "listing_id"])
 
 
 def file_month(file_name: Column) -> Column:
@@ -133,20 +150,12 @@ def file_month(file_name: Column) -> Column:
 
 
 def _numeric_lookup(df: DataFrame, key: str, measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    problems = F.filter(
-        F.array(
-            *[
-                F.when(
-                    C.money_violation(_cell(m)).isNotNull(),
-                    F.struct(F.lit(m).alias("column_name"), F.col(m).alias("value")),
-                )
-                for m in measures
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    typed = df.where(F.size(problems) == 0).select(F.col(key), *[C.parse_money(_cell(m)).alias(m) for m in measures])
-    bad = df.select(F.col(key), F.explode(problems).alias("p")).select(key, "p.column_name", "p.value", F.lit("not_a_number").alias("reason"))
+    """Typed rows and quarantined cells of a wide table of decimal measures."""
+    readable = " AND ".join(C.money_ok_sql(m) for m in measures)
+    typed = df.where(readable).selectExpr(f"`{key}`", *[f"{C.parse_money_sql(m)} AS `{m}`" for m in measures])
+    pairs = ", ".join(f"'{m}', `{m}`" for m in measures)
+    cells = df.selectExpr(f"`{key}`", f"stack({len(measures)}, {pairs}) AS (column_name, value)")
+    bad = cells.where(f"NOT {C.money_ok_sql('value')}").withColumn("reason", F.lit("not_a_number"))
     return typed, bad
 
 

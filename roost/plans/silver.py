@@ -44,10 +44,10 @@ def silver_census_g01(landing: DataFrame) -> DataFrame:
     """Trimmed key, null keys dropped; totals null if negative (ordered p, m, f),
     other counts zero-filled."""
     others = [m for m in CENSUS_G01_MEASURES if m not in CENSUS_TOTALS]
-    return landing.where(F.col("lga_code_2016").isNotNull()).select(
-        F.trim("lga_code_2016").alias("lga_code_2016"),
-        *[F.when(F.col(t) >= 0, F.col(t)).alias(t) for t in CENSUS_TOTALS],
-        *[F.coalesce(F.col(m), F.lit(0).cast("decimal(18,2)")).alias(m) for m in others],
+    return landing.where(F.col("lga_code_2016").isNotNull()).selectExpr(
+        "TRIM(lga_code_2016) AS lga_code_2016",
+        *[f"CASE WHEN `{t}` >= 0 THEN `{t}` END AS `{t}`" for t in CENSUS_TOTALS],
+        *[f"COALESCE(`{m}`, CAST(0 AS DECIMAL(18,2))) AS `{m}`" for m in others],
     )
 
 

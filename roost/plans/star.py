@@ -136,23 +136,22 @@ def current_keys(snapshot: DataFrame, key: str) -> DataFrame:
     return snapshot.select(key).distinct()
 
 
-def fact_with_current_host(
-    silver: DataFrame,
-    host_snapshot: DataFrame,
-    property_snapshot: DataFrame,
-    room_type_snapshot: DataFrame,
-) -> DataFrame:
+def fact_with_current_host(silver: DataFrame, host_snapshot: DataFrame, property_snapshot: DataFrame) -> DataFrame:
     """Fact columns plus ``host_id`` and ``host_is_superhost`` of the current host.
 
     The host join shuffles on host_id (hosts grow with the data); adaptive skew
     handling splits the partition of a host that owns a large share of rows.
-    Property and room-type keys are bounded lookups, broadcast after a check.
+    Property keys are bounded by the listing-type vocabulary: they are counted,
+    cached and broadcast. Every room type of the snapshot window appears in the
+    property snapshot, so current room-type keys come from the same cached
+    table without another pass over the listings.
     """
     hosts = current_hosts(host_snapshot).select(
         F.col("host_id").alias("__cur_host_id"), F.col("host_is_superhost").alias("__cur_superhost")
     )
-    props = current_keys(property_snapshot, "property_id").withColumnRenamed("property_id", "dim_property_id")
-    rooms = current_keys(room_type_snapshot, "room_type_id").withColumnRenamed("room_type_id", "dim_roomtype_id")
+    combos = bounded_broadcast(property_snapshot.select("property_id", "room_type").distinct())
+    props = combos.select(F.col("property_id").alias("dim_property_id")).distinct()
+    rooms = combos.select(room_type_key(F.col("room_type")).alias("dim_roomtype_id")).distinct()
 
     keyed = silver.withColumns(
         {
@@ -162,8 +161,8 @@ def fact_with_current_host(
         }
     )
     with_host = keyed.join(hosts, keyed["host_id"] == hosts["__cur_host_id"], "left")
-    with_prop = with_host.join(bounded_broadcast(props), F.col("__property_key") == F.col("dim_property_id"), "left")
-    with_room = with_prop.join(bounded_broadcast(rooms), F.col("__room_key") == F.col("dim_roomtype_id"), "left")
+    with_prop = with_host.join(F.broadcast(props), F.col("__property_key") == F.col("dim_property_id"), "left")
+    with_room = with_prop.join(F.broadcast(rooms), F.col("__room_key") == F.col("dim_roomtype_id"), "left")
     return with_room.withColumn("dim_host_id", F.col("__cur_host_id")).select(
         *FACT_COLUMNS,
         F.col("__cur_host_id").alias("host_id"),

@@ -54,7 +54,7 @@ def build_warehouse(store: TableStore, raw: RawTables, as_of: dt.date | str | No
 
     # fact, stored by scrape month
     enriched = star.fact_with_current_host(
-        s, store.read("snapshot_hosts"), store.read("snapshot_properties"), store.read("snapshot_room_types")
+        s, store.read("snapshot_hosts"), store.read("snapshot_properties")
     )
     fact = star.fact_listing(enriched).withColumn("scrape_month", month_start(F.col("scraped_date")))
     store.publish("fact_listing", fact, ["scrape_month"])

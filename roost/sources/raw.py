@@ -26,6 +26,18 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    A large table already has many more splits than slots and is returned
+    unchanged; only a file with a few row groups (which Parquet cannot split
+    further) is redistributed, so the per-row cleaning runs on every core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(slots) if splits < slots else df
+
+
 class RawTables:
     """Lazy accessors for the raw tables of one source folder."""
 
@@ -38,7 +50,7 @@ class RawTables:
 
     @property
     def listing_extracts(self) -> DataFrame:
-        return self.table("listing_extracts")
+        return spread_scan(self.table("listing_extracts"))
 
     @property
     def extract_files(self) -> DataFrame:
