@@ -24,13 +24,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The small side is cached while it is counted, so the join that follows does
-    not compute it again. Beyond the bound the frame is returned unchanged and
-    the planner shuffles both sides.
+    The small side is checkpointed (written to the session's checkpoint folder)
+    while it is counted, so the join that follows neither computes it again nor
+    can see a stale copy if its source files change later in the session.
+    Beyond the bound the frame is returned unchanged and the planner shuffles
+    both sides.
     """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    stored = df.checkpoint(eager=True)
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored
 
 
 def lookup_join(

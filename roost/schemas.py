@@ -156,3 +156,10 @@ CENSUS_G02_MEASURES = [
 
 # Prefix that turns a bare LGA code into the census key.
 CENSUS_KEY_PREFIX = "LGA"
+
+# Raw extract rows as delivered: ids already bigint, every other listing cell as
+# text, plus the delivered file's name and arrival time.
+RAW_LISTING_EXTRACT_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType() if c in ID_COLUMNS else T.StringType()) for c in LISTING_COLUMNS]
+    + [T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType())]
+)

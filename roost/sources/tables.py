@@ -27,12 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -66,13 +66,13 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _versions(self, name: str) -> list[str]:
-        return sorted(d for d in _list_dirs(self.spark, f"{self.root}/{name}") if d.startswith(_VERSION_PREFIX))
+        return sorted(d for d in list_dirs(self.spark, f"{self.root}/{name}") if d.startswith(_VERSION_PREFIX))
 
     def current_path(self, name: str) -> str | None:
         """Newest committed version of a table, or None if it has none."""
         for v in reversed(self._versions(name)):
             path = f"{self.root}/{name}/{v}"
-            if _exists(self.spark, f"{path}/_SUCCESS"):
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
                 return path
         return None
 
