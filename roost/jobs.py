@@ -491,3 +491,10 @@ def extract_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.delivery_audit(RawTables(spark, source_dir).listing_extracts)
+
+
+@job
+def snapshot_hosts_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host snapshot after a second check-strategy run on later data."""
+    s = Layers(spark, source_dir).silver_listings()
+    return _stored(spark, "snapshot_hosts_rerun", star.snapshot_hosts_rerun(s))

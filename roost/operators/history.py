@@ -58,6 +58,7 @@ def validity_ranges(
     to_col: str = "effective_to",
     current_col: str = "is_current",
     carry: Sequence[str] = (),
+    chunk_rows: int = EXPAND_CHUNK_ROWS,
 ) -> DataFrame:
     """One output row per input row with a validity range per key.
 
@@ -77,7 +78,7 @@ def validity_ranges(
     ranged = counted.withColumns(
         {"__next": F.lead(F.col(date_col)).over(w), "__last": F.lead(F.lit(1)).over(w).isNull()}
     )
-    copies = expand_counted(ranged, "__n", "__i")
+    copies = expand_counted(ranged, "__n", "__i", chunk_rows)
     final_copy = F.col("__i") == F.col("__n")
     out = copies.withColumns(
         {
@@ -176,3 +177,50 @@ def join_as_of(
         & (v[to_col].isNull() | (facts[date_col] < v[to_col]))
     )
     return facts.join(v, cond, "left").drop("__v_key")
+
+
+def check_snapshot(source: DataFrame, run_at: Column) -> DataFrame:
+    """First capture of a check-strategy snapshot: every source row, open from ``run_at``.
+
+    Identical rows are kept as one row with a ``copies`` count.
+    """
+    return (
+        source.groupBy(*source.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumns({"valid_from": run_at, "valid_to": F.lit(None).cast("date")})
+    )
+
+
+def check_snapshot_rerun(
+    existing: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str], run_at: Column
+) -> DataFrame:
+    """Run a check-strategy snapshot again without reducing the source per key.
+
+    Every source row is compared with every open snapshot row of its key: it is
+    inserted once per open row whose checked values differ (null-safe), or once
+    if the key is new; an open row is closed at ``run_at`` when any source row
+    of its key differs from it. Repeated keys therefore multiply rows. The
+    multiplicities are computed from counts per key and per (key, values), so no
+    pairs are formed; results carry them in ``copies``.
+    """
+    from roost.operators.joins import null_safe_join
+
+    cols = list(source.columns)
+    groups = [key, *check_cols]
+    current = existing.where(F.col("valid_to").isNull())
+    cur_n = current.groupBy(key).agg(F.sum("copies").alias("__cur_n"))
+    cur_same = current.groupBy(*groups).agg(F.sum("copies").alias("__cur_same"))
+    src = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    src_n = src.groupBy(key).agg(F.sum("__n").alias("__src_n"))
+    src_same = src.groupBy(*groups).agg(F.sum("__n").alias("__src_same"))
+
+    ins = null_safe_join(src.join(cur_n, key, "left"), cur_same, groups, "left")
+    differing = F.when(F.col("__cur_n").isNull(), F.lit(1)).otherwise(F.col("__cur_n") - F.coalesce("__cur_same", F.lit(0)))
+    inserted = ins.select(*cols, (F.col("__n") * differing).alias("copies")).where(F.col("copies") > 0).withColumns(
+        {"valid_from": run_at, "valid_to": F.lit(None).cast("date")}
+    )
+    cl = null_safe_join(current.join(src_n, key, "left"), src_same, groups, "left")
+    closes = F.col("__src_n").isNotNull() & ((F.col("__src_n") - F.coalesce("__src_same", F.lit(0))) > 0)
+    updated = cl.select(*cols, "copies", "valid_from", F.when(closes, run_at).cast("date").alias("valid_to"))
+    closed_before = existing.where(F.col("valid_to").isNotNull()).select(*cols, "copies", "valid_from", "valid_to")
+    return closed_before.unionByName(updated).unionByName(inserted.select(*cols, "copies", "valid_from", "valid_to"))

@@ -15,8 +15,6 @@ rows are summed in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ from roost.functions.measures import (
     round_percent,
     stay_nights,
 )
-from roost.operators.joins import bounded_broadcast
+from roost.operators.joins import bounded_broadcast, null_safe_join
 from roost.operators.ranking import top_k_per_group
 
 
@@ -52,16 +50,6 @@ def _month_index(c):
     return F.year(c) * 12 + F.month(c)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys where null equals null (a null month is its own group)."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        e = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
-
-
 def listing_lifecycle(silver: DataFrame) -> DataFrame:
     """First and last month of each listing and the months it was seen or missing."""
     per = _dated(silver).groupBy("listing_id").agg(
@@ -285,20 +273,25 @@ def host_tenure_cohorts(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_listings_by_month(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row counts with HyperLogLog++ estimates of distinct listings and hosts.
+def approx_distinct_listings_by_month(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact row counts with HyperLogLog estimates of distinct listings and hosts.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps estimates
-    well inside 5% of the exact counts. Sketches merge map-side, so the cost does
-    not depend on how many rows a neighbourhood holds.
+    DataSketches HLL sketches (``hll_sketch_agg``) keep small groups as exact
+    coupon lists and switch to a dense sketch of 2^lg_config_k buckets as a
+    group grows (relative error about 1.04 / sqrt(2^14), under 1%). Sketches
+    merge map-side, so the cost does not depend on how many rows a
+    neighbourhood holds.
     """
+    def estimate(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+
     return (
         silver.withColumn("month_year", month_label(F.col("scraped_date")))
         .groupBy("listing_neighbourhood", "month_year")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("listing_id", rsd).alias("approx_listings"),
-            F.approx_count_distinct("host_id", rsd).alias("approx_hosts"),
+            estimate("listing_id").alias("approx_listings"),
+            estimate("host_id").alias("approx_hosts"),
         )
     )
 

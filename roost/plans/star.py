@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roost.functions.keys import surrogate_key
 from roost.functions.measures import month_start
-from roost.operators.history import last_per_key, validity_ranges
+from roost.operators.history import check_snapshot, check_snapshot_rerun, last_per_key, validity_ranges
 from roost.operators.joins import bounded_broadcast
 from roost.schemas import HOST_TRACKED_COLUMNS
 
@@ -259,3 +259,15 @@ SELECT listing_id, scrape_id, scraped_date, dim_host_id, dim_property_id, dim_ro
        accommodates, listing_neighbourhood, host_neighbourhood
 FROM fact_with_host
 """
+
+
+def snapshot_hosts_rerun(
+    silver: DataFrame, first_as_of: dt.date | str = dt.date(2021, 1, 31), as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Capture host snapshots at ``first_as_of`` (rows scraped up to that day)
+    and again at ``as_of`` over all rows, as the check strategy does on an
+    unreduced source. Returns the snapshot after the second run, one row per
+    distinct version with its ``copies``, ``valid_from`` and ``valid_to``."""
+    first_source = snapshot_hosts(silver.where(F.col("scraped_date") <= F.lit(first_as_of).cast("date")), first_as_of)
+    first = check_snapshot(first_source, F.lit(first_as_of).cast("date"))
+    return check_snapshot_rerun(first, snapshot_hosts(silver, as_of), "host_id", HOST_TRACKED_COLUMNS, _as_of(as_of))
