@@ -498,3 +498,15 @@ def snapshot_hosts_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host snapshot after a second check-strategy run on later data."""
     s = Layers(spark, source_dir).silver_listings()
     return _stored(spark, "snapshot_hosts_rerun", star.snapshot_hosts_rerun(s))
+
+
+@job
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells and rows each delivery sends to the quarantine, per column and reason."""
+    return audits.quarantine_summary(RawTables(spark, source_dir).listing_extracts)
+
+
+@job
+def extract_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and unknown header columns of each delivery."""
+    return audits.extract_header_drift(audits.normalize_extract_headers(RawTables(spark, source_dir).extract_files))

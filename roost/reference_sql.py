@@ -39,6 +39,7 @@ LAYER_SQL: list[tuple[str, str]] = [
     ("mart_listing_neighbourhood", marts.MART_LISTING_NEIGHBOURHOOD_SQL),
     ("host_observations", host_history.HOST_OBSERVATIONS_SQL),
     ("host_history_compact", host_history.HOST_HISTORY_COMPACT_SQL),
+    ("normalized_headers", audits.NORMALIZE_EXTRACT_HEADERS_SQL),
 ]
 
 _LANDING = "SELECT * FROM landing_listings"
@@ -114,6 +115,8 @@ QUERY_SQL: dict[str, str] = {
     "scd2_merge_hosts": "SELECT * FROM host_history_compact",
     "stream_host_history": "SELECT * FROM host_history_compact",
     "fact_listing_as_of": host_history.FACT_LISTING_AS_OF_SQL,
+    "quarantine_summary": audits.QUARANTINE_SUMMARY_SQL,
+    "extract_header_drift": audits.EXTRACT_HEADER_DRIFT_SQL,
 }
 
 
