@@ -63,7 +63,14 @@ def local_session(cores: int = 8, app_name: str = "roost") -> SparkSession:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on for speed (not for results)."""
+    """Apply the runtime settings the jobs rely on for speed (not for results).
+
+    Also points the context's reliable checkpoints at ``spark.checkpoint.dir``
+    when the cluster names that folder but the context has none yet.
+    """
     for k, v in JOB_CONF.items():
         spark.conf.set(k, v)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return spark
