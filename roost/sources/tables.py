@@ -13,12 +13,15 @@ only the touched partitions at commit, so it is safe to repeat.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
+_SCHEMA_FILE = "_declared_schema.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,6 +35,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -83,6 +103,11 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        declared = f"{path}/{_SCHEMA_FILE}"
+        if path_exists(self.spark, declared):
+            # an empty declared table has no data files to take the schema from
+            schema = T.StructType.fromJson(json.loads(_read_text(self.spark, declared)))
+            return self.spark.read.schema(schema).parquet(path)
         return self.spark.read.parquet(path)
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -124,6 +149,21 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def create_if_absent(self, name: str, schema, partition_by: Sequence[str] = ()) -> bool:
+        """Declare an empty table with a fixed schema unless it already has a version.
+
+        Returns True when the table was created. Calling it again changes nothing.
+        """
+        if self.exists(name):
+            return False
+        path = self.publish(name, self.spark.createDataFrame([], schema), partition_by)
+        _write_text(self.spark, f"{path}/{_SCHEMA_FILE}", json.dumps(schema.jsonValue()))
+        return True
+
+    def copy(self, source: str, target: str) -> str:
+        """Store an unchanged copy of a table's current version under another name."""
+        return self.publish(target, self.read(source))
+
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
         """Expose a result as a temporary view computed on read."""
         df.createOrReplaceTempView(name)

@@ -61,3 +61,12 @@ def test_reload_is_idempotent_and_append_is_not(spark):
     loads.reload_months(store, raw, [names[0]])
     loads.reload_months(store, raw, [names[0]])
     assert store.read(loads.LISTINGS).count() == may
+
+
+def test_landing_tables_are_declared_once_and_copied(spark):
+    store = TableStore(spark, fresh_folder(spark, "declare-test"))
+    assert len(loads.create_landing_tables(store)) == 5
+    assert loads.create_landing_tables(store) == []
+    assert store.read(loads.LISTINGS).columns == landing.LANDING_COLUMNS
+    loads.copy_to_bronze(store)
+    assert store.read("bronze_census_g01").count() == 0 and len(store.read("bronze_census_g01").columns) == 109
