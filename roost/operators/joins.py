@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     Beyond the bound the frame is returned unchanged and the planner shuffles
     both sides.
     """
-    stored = df.checkpoint(eager=True)
+    # Persisting for the duration of the checkpoint makes Spark compute the small
+    # side once (the checkpoint write otherwise recomputes it); the cache entry is
+    # dropped straight after, so it cannot answer a later read of changed files.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored
 

@@ -51,11 +51,16 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = No
     return builder
 
 
-def local_session(cores: int = 8, app_name: str = "roost") -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+def local_session(cores: int = 8, app_name: str = "roost", memory: str = "16g") -> SparkSession:
+    """A local session for development and tests (no web UI).
+
+    In local mode the driver JVM runs every task, so its heap is the only
+    memory setting that matters; it takes effect when this call starts the JVM.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
