@@ -70,3 +70,19 @@ def test_landing_tables_are_declared_once_and_copied(spark):
     assert store.read(loads.LISTINGS).columns == landing.LANDING_COLUMNS
     loads.copy_to_bronze(store)
     assert store.read("bronze_census_g01").count() == 0 and len(store.read("bronze_census_g01").columns) == 109
+
+
+def test_deliveries_with_different_layouts_combine_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="roost-csv-")
+    # made-up extracts: the same columns in two different orders and cases
+    first = os.path.join(folder, "02_2021.csv")
+    second = os.path.join(folder, "03_2021.csv")
+    with open(first, "w") as fh:
+        fh.write("listing_id,scrape_id,host_id,price,accommodates\n1,20210210000000,7,100.0,2.0\n")
+    with open(second, "w") as fh:
+        fh.write(" ACCOMMODATES ,PRICE,HOST_ID,SCRAPE_ID,LISTING_ID\n3,55.5,8,20210310000000,2\n")
+    raw = csv_extracts.read_listing_deliveries(
+        spark, [(first, "02_2021.csv", "2021-02-12 00:00:00"), (second, "03_2021.csv", "2021-03-12 00:00:00")]
+    )
+    got = sorted((r["listing_id"], r["host_id"], float(r["price"]), r["accommodates"], r["file_name"]) for r in landing.land_listings(raw).collect())
+    assert got == [(1, 7, 100.0, 2, "02_2021.csv"), (2, 8, 55.5, 3, "03_2021.csv")]
