@@ -134,11 +134,11 @@ def select_cutoffs(good: DataFrame, stratum: str, risk: Risk = Risk()) -> DataFr
         for i, cutoff in enumerate(CUTOFFS)
     ]
     counts = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), F.array(*above).alias("tests"))
-    strata = counts.agg(F.count(F.lit(1)).alias("strata"))
-    tests = counts.crossJoin(F.broadcast(strata)).select(stratum, "n", "strata", F.inline("tests"))
+    strata = good.select(stratum).distinct().count()
+    tests = counts.select(stratum, "n", F.inline("tests"))
     proved = (F.col("k") < F.col("n") * level) & (
         F.when(F.col("k") < F.col("n") * level, _log_binomial_tail(F.col("k"), F.col("n"), level))
-        <= F.log(F.lit(risk.error / len(MEASURES)) / F.col("strata"))
+        <= F.log(F.lit(risk.error / len(MEASURES) / max(1, strata)))
     )
     so_far = Window.partitionBy(stratum, "measure").orderBy("step")
     return (

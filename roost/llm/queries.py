@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import quality_rules, sharding
+from roost.llm import byte_bpe, quality_rules, sharding
 from roost.sources.raw import read_raw
 
 
@@ -22,3 +24,16 @@ def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_rules.judge_documents(
         read_raw(spark, source_dir, "documents"), read_raw(spark, source_dir, "labels")
     )
+
+
+def encode_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids, and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
