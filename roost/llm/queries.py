@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import byte_bpe, quality_rules, sharding
+from roost.llm import byte_bpe, quality_rules, sharding, toxicity
 from roost.sources.raw import read_raw
 
 
@@ -37,3 +37,17 @@ def encode_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled two thirds that are not held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_raw(spark, source_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+        F.col("toxicity_evidence").alias("evidence"),
+    )

@@ -38,8 +38,8 @@ def _byte_codes() -> np.ndarray:
 
 
 _CODES = _byte_codes()
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+SPACES = bytes([0x20, *range(0x09, 0x0E)])
+PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -66,32 +66,43 @@ class Block:
     text_at: np.ndarray
     word_start: np.ndarray
     word_end: np.ndarray
+    sums: np.ndarray
 
     def __len__(self) -> int:
         return len(self.first) - 1
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """A hash of each word's first bytes, the whole word if it is shorter."""
+        return _span_hashes(self.sums, self.word_start, np.minimum(self.word_end, self.word_start + size))
 
-def blocks(texts: pa.Array) -> Iterator[Block]:
-    """The texts' word hashes, a block of texts at a time."""
+
+def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(sums))[starts])
+
+
+def blocks(texts: pa.Array, between: bytes = SPACES) -> Iterator[Block]:
+    """The texts' word hashes, a block of texts at a time; the bytes in ``between`` part words."""
+    inside = np.ones(256, dtype=bool)
+    inside[list(between)] = False
     values = texts.cast(pa.large_binary()).to_pylist()
     start, size = 0, 0
     for i, value in enumerate(values):
         size += len(value or b"") + 1
         if size >= BLOCK_BYTES or i == len(values) - 1:
-            yield _block(start, [v or b"" for v in values[start : i + 1]])
+            yield _block(start, [v or b"" for v in values[start : i + 1]], inside)
             start, size = i + 1, 0
 
 
-def _block(start: int, texts: list[bytes]) -> Block:
+def _block(start: int, texts: list[bytes], inside: np.ndarray) -> Block:
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
     text_at = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    in_word = np.concatenate([[False], _IS_WORD[data]])
+    in_word = np.concatenate([[False], inside[data]])
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
-    return Block(start, np.searchsorted(starts, text_at), words, data, text_at, starts, ends)
+    words = _span_hashes(sums, starts, ends)
+    return Block(start, np.searchsorted(starts, text_at), words, data, text_at, starts, ends, sums)
 
 
 def shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
