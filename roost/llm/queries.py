@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import byte_bpe, quality_rules, sharding, toxicity
+from roost.llm import byte_bpe, personal_data, quality_rules, sharding, toxicity
 from roost.sources.raw import read_raw
 
 
@@ -51,3 +51,19 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
         F.col("toxicity_evidence").alias("evidence"),
     )
+
+
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the spans known by shape and by wording."""
+    found = personal_data.find_personal_data(read_raw(spark, source_dir, "documents"))
+    base = F.col("base")
+    counts = [
+        F.size(personal_data.of_kind(base, kind)).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
