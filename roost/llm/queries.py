@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import byte_bpe, personal_data, quality_rules, sharding, toxicity
+from roost.llm import byte_bpe, page_text, personal_data, quality_rules, sharding, toxicity
 from roost.sources.raw import read_raw
 
 
@@ -67,3 +67,9 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
         personal_data.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_text(read_raw(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
