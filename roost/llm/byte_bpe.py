@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces a task remembers between batches; beyond them it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 
 _NEVER = np.iinfo(np.int32).max
 
@@ -64,7 +64,7 @@ class MergeTable:
         whole = [self.ids.get(piece) for piece in pieces]
         data = np.frombuffer(b"".join(p for p, i in zip(pieces, whole, strict=True) if i is None), dtype=np.uint8)
         sizes = [1 if i is not None else len(p) for p, i in zip(pieces, whole, strict=True)]
-        piece = np.repeat(np.arange(len(pieces)), sizes)
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         known = np.array([i is not None for i in whole], dtype=bool)[piece]
         token = np.empty(len(piece), dtype=np.int32)
         token[known] = [i for i in whole if i is not None]
@@ -75,8 +75,8 @@ class MergeTable:
     def _replay(self, token: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Apply every merge in place, lowest id first and leftmost first within a piece."""
         n = len(token)
-        follower, leader = np.arange(1, n + 1), np.arange(-1, n - 1)
-        piece_of = np.append(piece, -1)  # a last place that belongs to no piece
+        follower, leader = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
+        piece_of = np.append(piece, np.int32(-1))  # a last place that belongs to no piece
         alive = np.ones(n, dtype=bool)
         into = np.full(n + 1, _NEVER, dtype=np.int32)
 
@@ -169,7 +169,7 @@ class Encoder:
         return self._ids[shift + np.arange(len(shift))]
 
 
-def _text_batches(batch: pa.RecordBatch, column: str, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _text_batches(batch: pa.RecordBatch, column: str, most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most`` bytes in a column at most, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // most
@@ -208,8 +208,8 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", data: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(tokens.value, type=pa.binary())
         for batch in batches:
-            for start in range(0, max(1, len(batch)), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, max(1, len(batch)), 250):
+                part = batch.slice(start, 250)
                 lists = part[ids]
                 spelled = pa.ListArray.from_arrays(
                     pc.subtract(lists.offsets, lists.offsets[0]), table.take(lists.flatten())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import byte_bpe, page_text, personal_data, quality_rules, sharding, toxicity
+from roost.llm import byte_bpe, decontamination, line_dedup, page_text, personal_data, quality_rules, sharding, toxicity
 from roost.sources.raw import read_raw
 
 
@@ -73,3 +73,16 @@ def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     found = page_text.extract_text(read_raw(spark, source_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share of the item's words that they cover."""
+    docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_raw(spark, source_dir, "benchmark"))
+    return found.select("doc_id", F.inline("benchmark_leaks"))
+
+
+def drop_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the line runs that appear earlier in the corpus."""
+    docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
