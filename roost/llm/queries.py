@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import byte_bpe, decontamination, line_dedup, page_text, personal_data, quality_rules, sharding, toxicity
+from roost.llm import byte_bpe, decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, sharding, toxicity
 from roost.sources.raw import read_raw
 
 
@@ -86,3 +86,13 @@ def drop_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the line runs that appear earlier in the corpus."""
     docs = read_raw(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies: word shingles with a Jaccard similarity of 0.75 or more."""
+    return ngram_join.group_similar(read_raw(spark, source_dir, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has as well."""
+    return passage_dedup.repeated_passages(read_raw(spark, source_dir, "documents"))
