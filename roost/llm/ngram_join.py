@@ -31,7 +31,6 @@ SIMILARITY = 75
 COMMON = 64
 #: Common shingles sent to the tasks, the most common first; the rest only make larger tiles.
 MOST_COMMON = 500_000
-BITMAP_WORDS = 8
 
 
 class Order:
@@ -85,10 +84,19 @@ def _common_shingles(docs: DataFrame) -> Order:
     return Order(np.array([r["key"] for r in rows], np.int64).view(np.uint64), np.array([r["n"] for r in rows], np.float64))
 
 
-def _bitmap(ordered: np.ndarray) -> list[int]:
-    bits = np.zeros(64 * BITMAP_WORDS, dtype=np.uint8)
+def bitmap(ordered: np.ndarray) -> np.ndarray:
+    """Hashed shingles as bits; between two and four bits for each, always a power of two."""
+    bits = np.zeros(max(64, 2 << len(ordered).bit_length()), dtype=np.uint8)
     bits[(ordered % np.uint64(len(bits))).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.int64).tolist()
+    return np.packbits(bits)
+
+
+def most_shared(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int) -> int:
+    """The largest overlap that two sets of these bitmaps and sizes can have."""
+    while len(a) != len(b):  # fold the longer one
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] | a[len(a) // 2 :]
+    return min(n_a, n_b, (n_a + n_b - int(np.bitwise_count(a ^ b).sum())) // 2)
 
 
 def _profiles(docs: DataFrame, order: Order, repeated: np.ndarray) -> DataFrame:
@@ -108,30 +116,44 @@ def _profiles(docs: DataFrame, order: Order, repeated: np.ndarray) -> DataFrame:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array(names, np.uint64).view(np.int64)),
                 lists([k if len(k) else None for k in keys]),
-                pa.array([_bitmap(s) if len(k) else None for s, k in zip(sets, keys, strict=True)], pa.list_(pa.int64())),
+                pa.array([bitmap(s).tobytes() if len(k) else None for s, k in zip(sets, keys, strict=True)], pa.binary()),
                 lists([s if len(k) else None for s, k in zip(sets, keys, strict=True)]),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "name", "keys", "bitmap", "shingles"])
 
-    schema = "doc_id long, text_key long, n long, name long, keys array<long>, bitmap array<long>, shingles array<long>"
+    schema = "doc_id long, text_key long, n long, name long, keys array<long>, bitmap binary, shingles array<long>"
     return docs.mapInArrow(run, schema)
 
 
-def _can_be_similar(a: str, b: str) -> Column:
-    """The bound from sizes and bitmaps: overlap * (100 + s) >= s * (size + size) must be possible."""
-    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    differ = sum(
-        (F.bit_count(F.get(f"{a}.bitmap", F.lit(i)).bitwiseXOR(F.get(f"{b}.bitmap", F.lit(i)))) for i in range(BITMAP_WORDS)),
-        F.lit(0),
-    )
-    most = F.least(F.col(f"{a}.n"), F.col(f"{b}.n"), F.floor((sizes - differ) / 2))
-    return most * (100 + SIMILARITY) >= sizes * SIMILARITY
+def _sizes_fit(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(a, b) * (100 + SIMILARITY) >= (a + b) * SIMILARITY
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set names whose exact overlap is large enough."""
-    pairs = stored(pairs.distinct(), "set_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    """The pairs (a, b) of set names whose exact overlap is large enough.
+
+    Only pairs that pass the bound from their bitmaps have their contents fetched.
+    """
+    maps = stored(sets.select("name", "n", "bitmap").dropDuplicates(["name"]), "bitmaps")
+    sides = pairs.distinct()
+    for side in ("a", "b"):
+        named = maps.select(F.col("name").alias(side), F.col("n").alias(f"n_{side}"), F.col("bitmap").alias(f"map_{side}"))
+        sides = sides.join(named, side)
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = [[np.frombuffer(m.as_buffer(), np.uint8) for m in batch[c]] for c in ("map_a", "map_b")]
+            sizes = [batch[c].to_pylist() for c in ("n_a", "n_b")]
+            keep = [
+                most_shared(x, n, y, m) * (100 + SIMILARITY) >= (n + m) * SIMILARITY
+                for x, y, n, m in zip(*maps, *sizes, strict=True)
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sides = sides.select("a", "b", "n_a", "n_b", "map_a", "map_b")
+    pairs = stored(sides.mapInArrow(bound, "a long, b long"), "set_pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "wanted_sets")
     contents = sets.select("name", "shingles").join(wanted, "name", "left_semi").dropDuplicates(["name"])
     left = contents.select(F.col("name").alias("a"), F.col("shingles").alias("left"))
     right = contents.select(F.col("name").alias("b"), F.col("shingles").alias("right"))
@@ -150,30 +172,22 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """(node, root) over set names: the groups in which similar sets are linked, directly or not."""
-    band = F.floor(F.log("n") / F.log(F.lit(100 / SIMILARITY)))
-    tiles = stored(
-        sets.select(F.explode("keys").alias("key"), band.alias("band"), F.struct("name", "n", "bitmap").alias("x")), "tiles"
-    )
-    heads = tiles.groupBy("key", "band").agg(F.min("x").alias("head"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    first = tiles.join(heads, ["key", "band"]).where("x.name > head.name").where(_can_be_similar("x", "head"))
-    links = _similar_pairs(first.select(F.col("head.name").alias("a"), F.col("x.name").alias("b")), sets)
+    band = F.floor(F.log("n") / F.log(F.lit(100 / SIMILARITY))).cast("int")
+    tiles = stored(sets.select(F.explode("keys").alias("key"), band.alias("band"), "name", "n"), "tiles")
+    heads = tiles.groupBy("key", "band").agg(F.min("name").alias("head"), F.max("name").alias("last")).where("head <> last")
+    first = tiles.join(heads, ["key", "band"]).where("name <> head").select(F.col("head").alias("a"), F.col("name").alias("b"))
+    links = _similar_pairs(first, sets)
     groups = connected_components(links)
 
-    grouped = tiles.join(groups, F.col("x.name") == groups["node"], "left").select(
-        "key", "x", F.coalesce("root", "x.name").alias("root")
-    )
-    grouped = stored(grouped, "grouped_tiles")
-    mixed = grouped.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("key")
-    open_tiles = grouped.join(mixed, "key", "left_semi")
-    x, y = open_tiles.alias("p"), open_tiles.alias("q")
-    rest = (
-        x.join(y, F.col("p.key") == F.col("q.key"))
-        .where((F.col("p.root") != F.col("q.root")) & (F.col("p.x.name") < F.col("q.x.name")))
-        .select(F.col("p.x").alias("a"), F.col("q.x").alias("b"))
-        .where(_can_be_similar("a", "b"))
+    grouped = tiles.join(groups, tiles["name"] == groups["node"], "left").select(
+        "key", "name", "n", F.coalesce("root", "name").alias("root")
     )
-    more = _similar_pairs(rest.select(F.col("a.name").alias("a"), F.col("b.name").alias("b")), sets)
-    return connected_components(links.unionByName(more))
+    mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    left = stored(grouped.join(mixed.select("key"), "key", "left_semi"), "mixed_tiles")
+    right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("name", "n", "root")])
+    rest = left.join(right, "key").where((F.col("root") != F.col("root_2")) & (F.col("name") < F.col("name_2")))
+    rest = rest.where(_sizes_fit(F.col("n"), F.col("n_2"))).select(F.col("name").alias("a"), F.col("name_2").alias("b"))
+    return connected_components(links.unionByName(_similar_pairs(rest, sets)))
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
