@@ -59,13 +59,13 @@ def median_of_money(c: Column) -> Column:
 def round_percent(num: Column, den: Column) -> Column:
     """round(100 * num / den, 2), half away from zero, for integer counts.
 
-    Integer arithmetic gives the exact rounding: floor((20000|n| + d) / 2d) / 100,
-    signed like n. Null when den is null or 0.
+    Integer arithmetic gives the exact rounding: floor((20000|n| + |d|) / 2|d|) / 100,
+    signed like n / d. Null when den is null or 0.
     """
     n = num.cast(T.LongType())
     d = den.cast(T.LongType())
-    magnitude = truncated_div(F.abs(n) * F.lit(20000) + d, d * F.lit(2))
-    exact = (magnitude * F.signum(n).cast(T.LongType())).cast(T.DoubleType()) / F.lit(100.0)
+    magnitude = truncated_div(F.abs(n) * F.lit(20000) + F.abs(d), F.abs(d) * F.lit(2))
+    exact = (magnitude * (F.signum(n) * F.signum(d)).cast(T.LongType())).cast(T.DoubleType()) / F.lit(100.0)
     return F.when(d.isNotNull() & (d != 0), exact)
 
 

@@ -83,6 +83,11 @@ class Layers:
             star.snapshot_properties(s, self.as_of),
         )
 
+    def hosted_listings(self) -> DataFrame:
+        """Silver listings with their current host, for reports that need no dimension keys."""
+        s = self.silver_listings()
+        return star.with_current_host(s, star.snapshot_hosts(s, self.as_of)).withColumn("dim_host_id", F.col("host_id"))
+
     def fact(self) -> DataFrame:
         return star.fact_listing(self.enriched_fact())
 
@@ -292,33 +297,33 @@ def fact_listing_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def mart_listing_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly listing-neighbourhood mart, published as an ordered view."""
-    df = marts.mart_listing_neighbourhood(Layers(spark, source_dir).enriched_fact())
+    df = marts.mart_listing_neighbourhood(Layers(spark, source_dir).hosted_listings())
     return _ordered_view(df, "dm_listing_neighbourhood", ["listing_neighbourhood", "month_year"])
 
 
 @job
 def mart_listing_neighbourhood_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = marts.mart_listing_neighbourhood_fixed(Layers(spark, source_dir).enriched_fact())
+    df = marts.mart_listing_neighbourhood_fixed(Layers(spark, source_dir).hosted_listings())
     return _ordered_view(df, "dm_listing_neighbourhood_fixed", ["listing_neighbourhood", "month_year"])
 
 
 @job
 def mart_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = marts.mart_property_type(Layers(spark, source_dir).enriched_fact())
+    df = marts.mart_property_type(Layers(spark, source_dir).hosted_listings())
     return _ordered_view(df, "dm_property_type", ["property_type", "room_type", "accommodates", "month_start"])
 
 
 @job
 def mart_host_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    df = marts.mart_host_neighbourhood(layers.enriched_fact(), layers.dim_lga())
+    df = marts.mart_host_neighbourhood(layers.hosted_listings(), layers.dim_lga())
     return _ordered_view(df, "dm_host_neighbourhood", ["host_neighbourhood_lga", "year_month"])
 
 
 @job
 def mart_host_neighbourhood_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    df = marts.mart_host_neighbourhood_fixed(layers.enriched_fact(), layers.dim_lga(), layers.silver_lga_suburbs())
+    df = marts.mart_host_neighbourhood_fixed(layers.hosted_listings(), layers.dim_lga(), layers.silver_lga_suburbs())
     return _ordered_view(df, "dm_host_neighbourhood_fixed", ["host_neighbourhood_lga", "year_month"])
 
 
@@ -334,43 +339,43 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def top_bottom_lga_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    mart = marts.mart_listing_neighbourhood(layers.enriched_fact())
+    mart = marts.mart_listing_neighbourhood(layers.hosted_listings())
     return questions.top_bottom_lga_demographics(mart, layers.dim_lga(), layers.silver_census_g01(), layers.silver_census_g02())
 
 
 @job
 def age_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return questions.age_revenue_correlation(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
+    return questions.age_revenue_correlation(layers.hosted_listings(), layers.dim_lga(), layers.silver_census_g02())
 
 
 @job
 def income_revenue_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return questions.income_revenue_correlation(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
+    return questions.income_revenue_correlation(layers.hosted_listings(), layers.dim_lga(), layers.silver_census_g02())
 
 
 @job
 def rent_vs_revenue_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return questions.rent_vs_revenue_by_lga(layers.fact(), layers.dim_lga(), layers.silver_census_g02())
+    return questions.rent_vs_revenue_by_lga(layers.hosted_listings(), layers.dim_lga(), layers.silver_census_g02())
 
 
 @job
 def best_listing_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return questions.best_listing_type(Layers(spark, source_dir).fact())
+    return questions.best_listing_type(Layers(spark, source_dir).hosted_listings())
 
 
 @job
 def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return questions.host_concentration(layers.fact(), layers.dim_lga())
+    return questions.host_concentration(layers.hosted_listings(), layers.dim_lga())
 
 
 @job
 def host_concentration_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
-    return questions.host_concentration_fixed(layers.fact(), layers.dim_lga())
+    return questions.host_concentration_fixed(layers.hosted_listings(), layers.dim_lga())
 
 
 @job

@@ -18,7 +18,7 @@ on the aggregated rows (one per group and month).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roost.functions.cleaning import name_key
@@ -55,29 +55,47 @@ MART_LISTING_NEIGHBOURHOOD_COLUMNS = [
 ]
 
 
+def _distinct(key: str, condition: str = "true") -> Column:
+    """Distinct keys among rows that meet a condition; conditions on one key share its copy of the rows."""
+    return F.expr(f"count(DISTINCT {key}) FILTER (WHERE {condition})")
+
+
 def _listing_neighbourhood_aggregates(enriched: DataFrame) -> DataFrame:
-    active = F.col("has_availability")
-    price_if_active = F.when(active, F.col("price"))
-    return (
-        enriched.withColumn("month_year", month_label(F.col("scraped_date")))
-        .groupBy("listing_neighbourhood", "month_year")
-        .agg(
-            F.count_distinct("listing_id").alias("total_listings"),
-            F.count_distinct(F.when(active, F.col("listing_id"))).alias("active_listings"),
-            F.count_distinct(F.when(~active, F.col("listing_id"))).alias("inactive_listings"),
-            F.count_distinct("host_id").alias("distinct_hosts"),
-            F.count_distinct(F.when(F.col("host_is_superhost"), F.col("host_id"))).alias("superhosts"),
-            mean_of(F.when(active, F.col("review_scores_rating"))).alias("avg_review_score"),
-            F.min(price_if_active).alias("min_price"),
-            F.max(price_if_active).alias("max_price"),
-            median_of_money(price_if_active).alias("median_price"),
-            mean_of(price_if_active).alias("avg_price"),
-            F.sum(stay_nights(F.col("availability_30"))).cast("bigint").alias("total_stays"),
-            mean_of(F.when(active, estimated_revenue(F.col("price"), F.col("availability_30")))).alias(
-                "avg_estimated_revenue_per_active_listing"
-            ),
-        )
+    """Counts, prices and revenue of each neighbourhood and month.
+
+    Prices, scores and revenue describe available listings only, so their columns are blanked
+    elsewhere before grouping; stays are counted over all.
+    """
+    offered = {"offered_price": F.col("price"), "offered_score": F.col("review_scores_rating")}
+    rows = enriched.select(
+        "listing_neighbourhood",
+        month_label(F.col("scraped_date")).alias("month_year"),
+        "listing_id",
+        "host_id",
+        "has_availability",
+        "host_is_superhost",
+        stay_nights(F.col("availability_30")).alias("nights"),
+        *[F.when(F.col("has_availability"), value).alias(name) for name, value in offered.items()],
     )
+    price = F.col("offered_price")
+    counts = {
+        "total_listings": _distinct("listing_id"),
+        "active_listings": _distinct("listing_id", "has_availability"),
+        "inactive_listings": _distinct("listing_id", "NOT has_availability"),
+        "distinct_hosts": _distinct("host_id"),
+        "superhosts": _distinct("host_id", "host_is_superhost"),
+        "total_stays": F.sum("nights").cast("bigint"),
+    }
+    money = {
+        "min_price": F.min(price),
+        "median_price": median_of_money(price),
+        "avg_price": mean_of(price),
+        "max_price": F.max(price),
+        "avg_estimated_revenue_per_active_listing": mean_of(F.col("nights") * price),
+        "avg_review_score": mean_of(F.col("offered_score")),
+    }
+    measures = [measure.alias(name) for name, measure in (counts | money).items()]
+    return rows.groupBy("listing_neighbourhood", "month_year").agg(*measures)
 
 
 def mart_listing_neighbourhood(enriched: DataFrame, truncated_changes: bool = True) -> DataFrame:
@@ -253,52 +271,6 @@ def _sql_mean(expr: str, cond: str) -> str:
     return f"CAST(sum({expr}) FILTER (WHERE {cond}) AS DOUBLE) / count({expr}) FILTER (WHERE {cond})"
 
 
-_LISTING_NEIGHBOURHOOD_AGG_SQL = f"""
-agg AS (
-  SELECT listing_neighbourhood, strftime(scraped_date, '%Y-%m') AS month_year,
-         count(DISTINCT listing_id) AS total_listings,
-         count(DISTINCT CASE WHEN has_availability THEN listing_id END) AS active_listings,
-         count(DISTINCT CASE WHEN NOT has_availability THEN listing_id END) AS inactive_listings,
-         count(DISTINCT host_id) AS distinct_hosts,
-         count(DISTINCT CASE WHEN host_is_superhost THEN host_id END) AS superhosts,
-         {_sql_mean('review_scores_rating', 'has_availability')} AS avg_review_score,
-         min(price) FILTER (WHERE has_availability) AS min_price,
-         max(price) FILTER (WHERE has_availability) AS max_price,
-         quantile_cont(CAST(price * 100 AS BIGINT), 0.5) FILTER (WHERE has_availability) / 100.0 AS median_price,
-         {_sql_mean('price', 'has_availability')} AS avg_price,
-         CAST(sum(30 - availability_30) AS BIGINT) AS total_stays,
-         {_sql_mean('(30 - availability_30) * price', 'has_availability')} AS avg_estimated_revenue_per_active_listing
-  FROM fact_with_host GROUP BY 1, 2
-),
-lagged AS (
-  SELECT *, lag(active_listings) OVER w AS prev_active, lag(inactive_listings) OVER w AS prev_inactive
-  FROM agg WINDOW w AS (PARTITION BY listing_neighbourhood ORDER BY month_year ASC NULLS LAST)
-)"""
-
-
-def _listing_neighbourhood_sql(active_change: str, inactive_change: str) -> str:
-    return f"""WITH {_LISTING_NEIGHBOURHOOD_AGG_SQL}
-SELECT listing_neighbourhood, month_year,
-       {_sql_round_percent('active_listings', 'total_listings')} AS active_listings_rate,
-       min_price, max_price, CAST(median_price AS DOUBLE) AS median_price, avg_price, distinct_hosts,
-       {_sql_round_percent('superhosts', 'distinct_hosts')} AS superhost_rate,
-       avg_review_score,
-       {active_change} AS pct_change_active_listings,
-       {inactive_change} AS pct_change_inactive_listings,
-       total_stays, avg_estimated_revenue_per_active_listing
-FROM lagged"""
-
-
-MART_LISTING_NEIGHBOURHOOD_SQL = _listing_neighbourhood_sql(
-    "CASE WHEN prev_active <> 0 THEN CAST(100 * ((active_listings - prev_active) // prev_active) AS DOUBLE) END",
-    "CASE WHEN prev_inactive <> 0 THEN CAST(100 * ((inactive_listings - prev_inactive) // prev_inactive) AS DOUBLE) END",
-)
-
-MART_LISTING_NEIGHBOURHOOD_FIXED_SQL = _listing_neighbourhood_sql(
-    _sql_round_percent("active_listings - prev_active", "prev_active"),
-    _sql_round_percent("inactive_listings - prev_inactive", "prev_inactive"),
-)
-
 MART_PROPERTY_TYPE_SQL = f"""
 WITH agg AS (
   SELECT property_type, room_type, accommodates, CAST(date_trunc('month', scraped_date) AS DATE) AS month_start,

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from roost.functions.keys import surrogate_key
 from roost.functions.measures import month_start
 from roost.operators.history import check_snapshot, check_snapshot_rerun, last_per_key, validity_ranges
-from roost.operators.joins import bounded_broadcast
 from roost.schemas import HOST_TRACKED_COLUMNS
 
 DEFAULT_AS_OF = dt.date(2021, 4, 30)
@@ -136,38 +135,42 @@ def current_keys(snapshot: DataFrame, key: str) -> DataFrame:
     return snapshot.select(key).distinct()
 
 
-def fact_with_current_host(silver: DataFrame, host_snapshot: DataFrame, property_snapshot: DataFrame) -> DataFrame:
-    """Fact columns plus ``host_id`` and ``host_is_superhost`` of the current host.
+def with_current_host(listings: DataFrame, host_snapshot: DataFrame) -> DataFrame:
+    """Listings with the ``host_id`` and ``host_is_superhost`` of the host's current version.
 
-    The host join shuffles on host_id (hosts grow with the data); adaptive skew
-    handling splits the partition of a host that owns a large share of rows.
-    Property keys are bounded by the listing-type vocabulary: they are counted,
-    cached and broadcast. Every room type of the snapshot window appears in the
-    property snapshot, so current room-type keys come from the same cached
-    table without another pass over the listings.
+    Both are null where the snapshot lacks the host. Current hosts are checkpointed first:
+    joined as a table read back, both sides of the join come straight from a shuffle, which
+    lets adaptive execution split the partition of a host that owns a large share of rows.
     """
-    hosts = current_hosts(host_snapshot).select(
-        F.col("host_id").alias("__cur_host_id"), F.col("host_is_superhost").alias("__cur_superhost")
+    current = current_hosts(host_snapshot).select("host_id", "host_is_superhost").checkpoint()
+    hosts = current.select(F.col("host_id").alias("__host"), F.col("host_is_superhost").alias("__superhost"))
+    joined = listings.join(hosts, listings["host_id"] == hosts["__host"], "left")
+    return joined.withColumns({"host_id": F.col("__host"), "host_is_superhost": F.col("__superhost")}).drop(
+        "__host", "__superhost"
     )
-    combos = bounded_broadcast(property_snapshot.select("property_id", "room_type").distinct())
-    props = combos.select(F.col("property_id").alias("dim_property_id")).distinct()
-    rooms = combos.select(room_type_key(F.col("room_type")).alias("dim_roomtype_id")).distinct()
 
-    keyed = silver.withColumns(
+
+def fact_with_current_host(silver: DataFrame, host_snapshot: DataFrame, property_snapshot: DataFrame) -> DataFrame:
+    """Fact columns plus ``host_id`` and ``host_is_superhost`` of the current host.
+
+    Only the stored fact needs the property and room-type keys, so only it pays for the pass
+    that collects them; reports use ``with_current_host``. Every room type of the snapshot
+    window appears in the property snapshot, so both key lists come from one aggregate.
+    """
+    kinds = property_snapshot.select("property_id", "room_type").distinct().checkpoint()
+    properties = kinds.select(F.col("property_id").alias("dim_property_id")).distinct()
+    rooms = kinds.select(room_type_key(F.col("room_type")).alias("dim_roomtype_id")).distinct()
+    keyed = with_current_host(silver, host_snapshot).withColumns(
         {
-            "__property_key": property_key(F.col("property_type"), F.col("room_type"), F.col("accommodates")),
-            "__room_key": room_type_key(F.col("room_type")),
+            "dim_host_id": F.col("host_id"),
             "dim_neighbourhood_id": surrogate_key(F.col("listing_neighbourhood"), F.col("host_neighbourhood")),
+            "__property": property_key(F.col("property_type"), F.col("room_type"), F.col("accommodates")),
+            "__room": room_type_key(F.col("room_type")),
         }
     )
-    with_host = keyed.join(hosts, keyed["host_id"] == hosts["__cur_host_id"], "left")
-    with_prop = with_host.join(F.broadcast(props), F.col("__property_key") == F.col("dim_property_id"), "left")
-    with_room = with_prop.join(F.broadcast(rooms), F.col("__room_key") == F.col("dim_roomtype_id"), "left")
-    return with_room.withColumn("dim_host_id", F.col("__cur_host_id")).select(
-        *FACT_COLUMNS,
-        F.col("__cur_host_id").alias("host_id"),
-        F.col("__cur_superhost").alias("host_is_superhost"),
-    )
+    keyed = keyed.join(properties, F.col("__property") == F.col("dim_property_id"), "left")
+    keyed = keyed.join(rooms, F.col("__room") == F.col("dim_roomtype_id"), "left")
+    return keyed.select(*FACT_COLUMNS, "host_id", "host_is_superhost")
 
 
 def fact_listing(enriched: DataFrame) -> DataFrame:
@@ -240,24 +243,9 @@ DIM_LGA_SQL = "SELECT md5(lga_code) AS lga_id, lga_code, lga_name FROM silver_lg
 
 CURRENT_HOSTS_SQL = "SELECT host_id, host_is_superhost FROM dim_host WHERE is_current"
 
-FACT_WITH_HOST_SQL = """
-SELECT s.listing_id, s.scrape_id, s.scraped_date, h.host_id AS dim_host_id, p.property_id AS dim_property_id,
-       r.room_type_id AS dim_roomtype_id, md5(s.listing_neighbourhood || '|' || s.host_neighbourhood) AS dim_neighbourhood_id,
-       s.price, s.has_availability, s.availability_30, s.number_of_reviews, s.review_scores_rating,
-       s.property_type, s.room_type, s.accommodates, s.listing_neighbourhood, s.host_neighbourhood,
-       h.host_id AS host_id, h.host_is_superhost AS host_is_superhost
-FROM silver_listings s
-LEFT JOIN current_hosts h ON s.host_id = h.host_id
-LEFT JOIN (SELECT property_id FROM dim_property WHERE is_current) p
-       ON md5(s.property_type || '|' || s.room_type || '|' || CAST(s.accommodates AS VARCHAR)) = p.property_id
-LEFT JOIN (SELECT room_type_id FROM dim_room_type WHERE is_current) r ON md5(s.room_type) = r.room_type_id
-"""
-
-FACT_LISTING_SQL = """
-SELECT listing_id, scrape_id, scraped_date, dim_host_id, dim_property_id, dim_roomtype_id, dim_neighbourhood_id,
-       price, has_availability, availability_30, number_of_reviews, review_scores_rating, property_type, room_type,
-       accommodates, listing_neighbourhood, host_neighbourhood
-FROM fact_with_host
+LISTINGS_WITH_HOST_SQL = """
+SELECT s.* EXCLUDE (host_id, host_is_superhost), h.host_id, h.host_id AS dim_host_id, h.host_is_superhost
+FROM silver_listings s LEFT JOIN current_hosts h USING (host_id)
 """
 
 

@@ -34,9 +34,8 @@ LAYER_SQL: list[tuple[str, str]] = [
     ("dim_property", star.DIM_PROPERTY_SQL),
     ("dim_room_type", star.DIM_ROOM_TYPE_SQL),
     ("current_hosts", star.CURRENT_HOSTS_SQL),
-    ("fact_with_host", star.FACT_WITH_HOST_SQL),
-    ("fact_listing", star.FACT_LISTING_SQL),
-    ("mart_listing_neighbourhood", marts.MART_LISTING_NEIGHBOURHOOD_SQL),
+    ("fact_with_host", star.LISTINGS_WITH_HOST_SQL),
+    ("fact_listing", "SELECT * FROM fact_with_host"),
     ("host_observations", host_history.HOST_OBSERVATIONS_SQL),
     ("host_history_compact", host_history.HOST_HISTORY_COMPACT_SQL),
     ("normalized_headers", audits.NORMALIZE_EXTRACT_HEADERS_SQL),
@@ -68,22 +67,15 @@ QUERY_SQL: dict[str, str] = {
     "dim_property": "SELECT * FROM dim_property",
     "dim_room_type": "SELECT * FROM dim_room_type",
     "dim_lga": "SELECT * FROM dim_lga",
-    "fact_listing": "SELECT * FROM fact_listing",
-    "mart_listing_neighbourhood": "SELECT * FROM mart_listing_neighbourhood",
-    "warehouse_build": "SELECT * FROM mart_listing_neighbourhood",
-    "stream_mart_listing_neighbourhood": "SELECT * FROM mart_listing_neighbourhood",
-    "mart_listing_neighbourhood_fixed": marts.MART_LISTING_NEIGHBOURHOOD_FIXED_SQL,
     "mart_property_type": marts.MART_PROPERTY_TYPE_SQL,
     "mart_host_neighbourhood": marts.MART_HOST_NEIGHBOURHOOD_SQL,
     "mart_host_neighbourhood_fixed": marts.MART_HOST_NEIGHBOURHOOD_FIXED_SQL,
-    "top_bottom_lga_demographics": questions.TOP_BOTTOM_LGA_DEMOGRAPHICS_SQL,
     "age_revenue_correlation": questions.AGE_REVENUE_CORRELATION_SQL,
     "income_revenue_correlation": questions.INCOME_REVENUE_CORRELATION_SQL,
     "rent_vs_revenue_by_lga": questions.RENT_VS_REVENUE_BY_LGA_SQL,
     "best_listing_type": questions.BEST_LISTING_TYPE_SQL,
     "host_concentration": questions.HOST_CONCENTRATION_SQL,
     "host_concentration_fixed": questions.HOST_CONCENTRATION_FIXED_SQL,
-    "mortgage_coverage": questions.MORTGAGE_COVERAGE_SQL,
     "mortgage_coverage_fixed": questions.MORTGAGE_COVERAGE_FIXED_SQL,
     "lga_listing_density": questions.LGA_LISTING_DENSITY_SQL,
     "listing_lifecycle": activity.LISTING_LIFECYCLE_SQL,

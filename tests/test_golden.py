@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
+from roost.functions.measures import round_percent
 from roost.plans import host_history, marts, questions, star
-from tests.golden import golden_census_g02, golden_lgas, golden_silver, golden_suburbs
+from roost.schemas import LISTING_SCHEMA
+from tests.golden import D, golden_census_g02, golden_lgas, golden_silver, golden_suburbs, landing_rows
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +113,28 @@ def test_top_bottom_demographics(spark, enriched):
     )
     rows = questions.top_bottom_lga_demographics(mart, golden_lgas(spark), counts, golden_census_g02(spark)).collect()
     assert sorted((r["category"], r["lga_name"]) for r in rows) == [("Bottom 3 Performers", "Alpha"), ("Top 3 Performers", "Alpha")]
+
+
+def test_mortgage_coverage_compares_lga_names_with_census_codes(spark):
+    rows = [
+        (4, D(2021, 1, 10), 30, "alpha beach", False, True, 10, 100, 90),  # 20 nights at 100 a month cover 150
+        (5, D(2021, 1, 10), 40, "Alpha Beach", False, True, 29, 100, 90),  # one night does not
+        (6, D(2021, 1, 10), 50, "Alpha Beach", False, True, 0, 100, 90),  # two listings: not a single host
+        (7, D(2021, 1, 10), 50, "Alpha Beach", False, True, 0, 100, 90),
+    ]
+    landing = spark.createDataFrame(landing_rows(rows), LISTING_SCHEMA)
+    suburbs = spark.createDataFrame([("Alpha Beach", "LGA100")], "suburb_name string, lga_name string")
+    got = questions.mortgage_coverage(landing, suburbs, golden_census_g02(spark)).collect()
+    assert [tuple(r) for r in got] == [("LGA100", 2, 1, 50.0)]
+
+
+def test_fact_keys_point_to_current_rows(spark, enriched):
+    rows = star.fact_listing(enriched).select("dim_host_id", "dim_property_id", "dim_roomtype_id").distinct().collect()
+    kind, room = (hashlib.md5(key).hexdigest() for key in (b"apartment|entire home|2", b"entire home"))
+    assert {tuple(r) for r in rows} == {(10, kind, room), (20, kind, room)}
+
+
+def test_percent_rounds_away_from_zero_for_either_sign(spark):
+    rows = spark.createDataFrame([(1, 3), (-1, 3), (1, -3), (400, -200), (1, 0)], "n long, d long")
+    got = [r[0] for r in rows.select(round_percent(F.col("n"), F.col("d"))).collect()]
+    assert got == [33.33, -33.33, -33.33, -200.0, None]
