@@ -53,17 +53,18 @@ class Order:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int], list[bool]]]:
-    """Each batch's shingle sets, their hashes, and whether a set is new to this task."""
+    """Some rows at a time, their shingle sets, the sets' names, and whether a set is new to this task."""
     seen: set[int] = set()
     for batch in batches:
-        sets = [found for block in wordhash.blocks(batch["text"]) for found in wordhash.shingle_sets(block)]
-        names = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
-        new = []
-        for name, found in zip(names, sets, strict=True):
-            new.append(bool(len(found)) and name not in seen)
-            if len(seen) < 1_000_000:
-                seen.add(name)
-        yield batch, sets, names, new
+        for block in wordhash.blocks(batch["text"]):
+            sets = list(wordhash.shingle_sets(block))
+            names = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
+            new = []
+            for name, found in zip(names, sets, strict=True):
+                new.append(bool(len(found)) and name not in seen)
+                if len(seen) < 200_000:
+                    seen.add(name)
+            yield batch.slice(block.start, len(block)), sets, names, new
 
 
 def _key_counts(docs: DataFrame, order: Order) -> DataFrame:
