@@ -154,8 +154,16 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     sides = sides.select("a", "b", "n_a", "n_b", "map_a", "map_b")
     pairs = stored(sides.mapInArrow(bound, "a long, b long"), "set_pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "wanted_sets")
-    contents = sets.select("name", "shingles").join(wanted, "name", "left_semi").dropDuplicates(["name"])
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"), F.lit(2).alias("n")).distinct()
+    bits = sets.sparkSession.sparkContext.broadcast(repeated_keys(wanted))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["name"].to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(maybe_repeated(bits.value, names)))
+
+    # a filter of fixed size, so that the contents of other sets are never shuffled
+    contents = sets.select("name", "shingles").mapInArrow(choose, "name long, shingles array<long>").dropDuplicates(["name"])
     left = contents.select(F.col("name").alias("a"), F.col("shingles").alias("left"))
     right = contents.select(F.col("name").alias("b"), F.col("shingles").alias("right"))
 
