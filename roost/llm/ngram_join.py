@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roost.llm import wordhash
 from roost.llm.components import connected_components
 from roost.llm.repeats import maybe_repeated, repeated_keys
-from roost.llm.shared import stored
+from roost.llm.shared import short_shuffles, stored
 
 #: Similar means intersection / union of at least this many hundredths.
 SIMILARITY = 75
@@ -81,7 +81,8 @@ def _key_counts(docs: DataFrame, order: Order) -> DataFrame:
 def _common_shingles(docs: DataFrame) -> Order:
     nothing = np.empty(0, np.uint64)
     counts = _key_counts(docs, Order(nothing, nothing)).where(F.col("n") >= COMMON)
-    rows = counts.orderBy(F.desc("n"), "key").limit(MOST_COMMON).collect()
+    with short_shuffles(docs.sparkSession):
+        rows = counts.orderBy(F.desc("n"), "key").limit(MOST_COMMON).collect()
     return Order(np.array([r["key"] for r in rows], np.int64).view(np.uint64), np.array([r["n"] for r in rows], np.float64))
 
 

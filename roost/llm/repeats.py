@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roost.llm.shared import short_shuffles
+
 #: 16 MB, whatever the corpus; a crowded filter only lets more single keys through.
 FILTER_BITS = 1 << 27
 
@@ -13,13 +15,14 @@ FILTER_BITS = 1 << 27
 def repeated_keys(counts: DataFrame) -> np.ndarray:
     """The filter for rows (key long, n): a bit is set for every key with n above 1."""
     at = F.pmod("key", F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
-    parts = (
-        counts.where("n > 1")
-        .select(at.alias("at"))
-        .groupBy(F.bitmap_bucket_number("at").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-        .collect()  # FILTER_BITS at most
-    )
+    with short_shuffles(counts.sparkSession):
+        parts = (
+            counts.where("n > 1")
+            .select(at.alias("at"))
+            .groupBy(F.bitmap_bucket_number("at").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+            .collect()  # FILTER_BITS at most
+        )
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for row in parts:
         start = (row["part"] - 1) * len(row["bits"])
