@@ -7,7 +7,8 @@ overlap from above. Pairs that pass the bound are settled by intersecting the so
 
 First every set of a tile is compared with one of them, which joins most groups of copies at a
 cost in proportion to their size. Then sets under one key that are still in different groups
-are compared with each other, so that no link between groups is lost.
+are compared with each other, so that no link between groups is lost. There a small bitmap
+settles most pairs inside the join, before they become rows.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SIMILARITY = 75
 COMMON = 64
 #: Common shingles sent to the tasks, the most common first; the rest only make larger tiles.
 MOST_COMMON = 500_000
+#: Size of the bitmap by which most pairs of sets under one key are told apart while they are joined.
+SKETCH_LONGS = 4
 
 
 class Order:
@@ -93,6 +96,12 @@ def bitmap(ordered: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
+def sketch(ordered: np.ndarray) -> np.ndarray:
+    """A bitmap of fixed size, each bit telling whether an odd number of shingles fall on it."""
+    odd = np.bincount((ordered % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def most_shared(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int) -> int:
     """The largest overlap that two sets of these bitmaps and sizes can have."""
     while len(a) != len(b):  # fold the longer one
@@ -119,11 +128,12 @@ def _profiles(docs: DataFrame, order: Order, repeated: np.ndarray) -> DataFrame:
                 pa.array(np.array(names, np.uint64).view(np.int64)),
                 lists([k if len(k) else None for k in keys]),
                 pa.array([bitmap(s).tobytes() if len(k) else None for s, k in zip(sets, keys, strict=True)], pa.binary()),
+                lists([sketch(s) if len(k) else None for s, k in zip(sets, keys, strict=True)]),
                 lists([s if len(k) else None for s, k in zip(sets, keys, strict=True)]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "name", "keys", "bitmap", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "name", "keys", "bitmap", "sketch", "shingles"])
 
-    schema = "doc_id long, text_key long, n long, name long, keys array<long>, bitmap binary, shingles array<long>"
+    schema = "doc_id long, text_key long, n long, name long, keys array<long>, bitmap binary, sketch array<long>, shingles array<long>"
     return docs.mapInArrow(run, schema)
 
 
@@ -132,6 +142,12 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return F.least(a, b) * (100 + SIMILARITY) >= (a + b) * SIMILARITY
 
 
+def _sketches_fit() -> Column:
+    """Whether few enough sketch bits differ; each stands for a shingle that only one set has."""
+    differing = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_2")[i])) for i in range(SKETCH_LONGS)]
+    return sum(differing[1:], differing[0]) * (100 + SIMILARITY) <= (F.col("n") + F.col("n_2")) * (100 - SIMILARITY)
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set names whose exact overlap is large enough.
 
@@ -193,10 +209,11 @@ def link_sets(sets: DataFrame) -> DataFrame:
         "key", "name", "n", F.coalesce("root", "name").alias("root")
     )
     mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    left = stored(grouped.join(mixed.select("key"), "key", "left_semi"), "mixed_tiles")
-    right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("name", "n", "root")])
+    sketches = sets.select("name", "sketch").dropDuplicates(["name"])
+    left = stored(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "name"), "mixed_tiles")
+    right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("name", "n", "root", "sketch")])
     rest = left.join(right, "key").where((F.col("root") != F.col("root_2")) & (F.col("name") < F.col("name_2")))
-    rest = rest.where(_sizes_fit(F.col("n"), F.col("n_2"))).select(F.col("name").alias("a"), F.col("name_2").alias("b"))
+    rest = rest.where(_sizes_fit(F.col("n"), F.col("n_2")) & _sketches_fit()).select(F.col("name").alias("a"), F.col("name_2").alias("b"))
     return connected_components(links.unionByName(_similar_pairs(rest, sets)))
 
 
