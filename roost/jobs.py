@@ -154,12 +154,12 @@ def ingest_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def ingest_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landing LGA codes; primary-key violations are stored as a report."""
+    """Landing LGA codes; primary-key violations of the delivered codes are stored as a report."""
     raw = RawTables(spark, source_dir)
     store = _store(spark, "landing")
     landed = landing.ingest_lga_codes(raw.lga_codes)
     store.publish("lga_codes", landed)
-    store.publish("lga_codes_key_violations", landing.check_primary_key(store.read("lga_codes"), "lga_code"))
+    store.publish("lga_codes_key_violations", landing.check_primary_key(raw.lga_codes, "lga_code"))
     return store.read("lga_codes")
 
 

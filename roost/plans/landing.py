@@ -33,9 +33,12 @@ LANDING_COLUMNS = LISTING_COLUMNS + ["file_name"]
 QUARANTINE_COLUMNS = ["file_name", "arrived_at", "listing_id", "scrape_id", "column_name", "value", "reason"]
 
 
-def latest_deliveries(extracts: DataFrame) -> DataFrame:
-    """Rows of the latest delivery (greatest ``arrived_at``) of each file."""
-    deliveries = extracts.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+def latest_deliveries(extracts: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    """Rows of the latest delivery (greatest ``arrived_at``) of each file.
+
+    ``delivered`` lists all deliveries when ``extracts`` may have no row of some.
+    """
+    deliveries = (extracts if delivered is None else delivered).groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
     return extracts.join(bounded_broadcast(deliveries), ["file_name", "arrived_at"], "left_semi")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roost.functions.measures import month_start
-from roost.plans import loads, marts, silver, star
+from roost.plans import landing, loads, marts, silver, star
 from roost.sources.raw import RawTables
 from roost.sources.tables import TableStore
 
@@ -34,6 +34,7 @@ def build_warehouse(store: TableStore, raw: RawTables, as_of: dt.date | str | No
     store.publish(loads.LISTINGS, rows, ["file_name"])
     store.publish(loads.QUARANTINE, bad)
     loads.publish_lookups(store, raw)
+    store.publish("lga_codes_key_violations", landing.check_primary_key(raw.lga_codes, "lga_code"))
 
     # silver
     store.publish("silver_listings", silver.silver_listings(loads.read_listings(store)))
