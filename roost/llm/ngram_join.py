@@ -6,9 +6,10 @@ bits in which two bitmaps differ belong to shingles that only one set has, which
 overlap from above. Pairs that pass the bound are settled by intersecting the sorted sets.
 
 First every set of a tile is compared with one of them, which joins most groups of copies at a
-cost in proportion to their size. Then sets under one key that are still in different groups
-are compared with each other, so that no link between groups is lost. There a small bitmap
-settles most pairs inside the join, before they become rows.
+cost in proportion to their size. Then, under each key, the sets outside its largest group are
+compared with those of other groups, so that no link between groups is lost. There a small bitmap
+settles most pairs inside the join, before they become rows. Each set's closest partner in every
+other group is settled first; that joins most groups, and only pairs still apart are left.
 """
 
 from __future__ import annotations
@@ -142,10 +143,15 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return F.least(a, b) * (100 + SIMILARITY) >= (a + b) * SIMILARITY
 
 
-def _sketches_fit() -> Column:
-    """Whether few enough sketch bits differ; each stands for a shingle that only one set has."""
+def _differing_bits() -> Column:
+    """How many sketch bits differ; each stands for a shingle that only one set has."""
     differing = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_2")[i])) for i in range(SKETCH_LONGS)]
-    return sum(differing[1:], differing[0]) * (100 + SIMILARITY) <= (F.col("n") + F.col("n_2")) * (100 - SIMILARITY)
+    return sum(differing[1:], differing[0])
+
+
+def _sketches_fit() -> Column:
+    """Whether sets with so many differing bits can be similar."""
+    return _differing_bits() * (100 + SIMILARITY) <= (F.col("n") + F.col("n_2")) * (100 - SIMILARITY)
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,16 +211,35 @@ def link_sets(sets: DataFrame) -> DataFrame:
     links = _similar_pairs(first, sets)
     groups = connected_components(links)
 
+    near = _pairs_between(tiles, groups, sets)
+    closest = near.groupBy("a", "root_b").agg(F.min(F.struct("bits", "b")).alias("b")).select("a", "b.b")
+    links = stored(links.unionByName(_similar_pairs(closest, sets)), "links")
+    groups = connected_components(links)
+    for side in ("a", "b"):
+        roots = groups.select(F.col("node").alias(side), F.col("root").alias(f"now_{side}"))
+        near = near.join(roots, side, "left")
+    apart = near.where(F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).join(closest, ["a", "b"], "left_anti")
+    return connected_components(links.unionByName(_similar_pairs(apart.select("a", "b"), sets)))
+
+
+def _pairs_between(tiles: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, root_b, bits): pairs of sets under one key, in different groups, that may be similar.
+
+    Sets of a key's largest group are only met by those outside it, never by each other.
+    """
     grouped = tiles.join(groups, tiles["name"] == groups["node"], "left").select(
         "key", "name", "n", F.coalesce("root", "name").alias("root")
     )
-    mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    sizes = grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("size", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    mixed = stored(mixed.where("groups > 1").select("key", F.col("largest.root").alias("main")), "mixed_keys")
     sketches = sets.select("name", "sketch").dropDuplicates(["name"])
-    left = stored(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "name"), "mixed_tiles")
-    right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("name", "n", "root", "sketch")])
-    rest = left.join(right, "key").where((F.col("root") != F.col("root_2")) & (F.col("name") < F.col("name_2")))
-    rest = rest.where(_sizes_fit(F.col("n"), F.col("n_2")) & _sketches_fit()).select(F.col("name").alias("a"), F.col("name_2").alias("b"))
-    return connected_components(links.unionByName(_similar_pairs(rest, sets)))
+    members = stored(grouped.join(mixed, "key").join(sketches, "name"), "mixed_tiles")
+    others = members.select("key", *[F.col(c).alias(f"{c}_2") for c in ("name", "n", "root", "sketch")])
+    pairs = members.where("root <> main").join(others, "key")
+    pairs = pairs.where("root <> root_2 AND (root_2 = main OR name < name_2)").where(_sizes_fit(F.col("n"), F.col("n_2")) & _sketches_fit())
+    pairs = pairs.select(F.col("name").alias("a"), F.col("name_2").alias("b"), F.col("root_2").alias("root_b"), _differing_bits().alias("bits"))
+    return stored(pairs.distinct(), "near_sets")
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -232,7 +257,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     groups = stored(link_sets(profiles.where("keys IS NOT NULL")), "set_groups")
     labelled = profiles.select("doc_id", "text_key", "n", "name").join(groups, F.col("name") == groups["node"], "left")
     labelled = labelled.select("doc_id", "text_key", "n", F.coalesce("root", "name").alias("root"))
-    smallest = labelled.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    smallest = stored(labelled.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")), "group_ids")
     return labelled.join(smallest, (labelled["root"] == smallest["root"]) & (labelled["n"] > 0), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"
     )
