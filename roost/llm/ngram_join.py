@@ -208,18 +208,17 @@ def link_sets(sets: DataFrame) -> DataFrame:
     tiles = stored(sets.select(F.explode("keys").alias("key"), band.alias("band"), "name", "n"), "tiles")
     heads = tiles.groupBy("key", "band").agg(F.min("name").alias("head"), F.max("name").alias("last")).where("head <> last")
     first = tiles.join(heads, ["key", "band"]).where("name <> head").select(F.col("head").alias("a"), F.col("name").alias("b"))
-    links = _similar_pairs(first, sets)
-    groups = connected_components(links)
+    groups = connected_components(_similar_pairs(first, sets))
 
     near = _pairs_between(tiles, groups, sets)
     closest = near.groupBy("a", "root_b").agg(F.min(F.struct("bits", "b")).alias("b")).select("a", "b.b")
-    links = stored(links.unionByName(_similar_pairs(closest, sets)), "links")
-    groups = connected_components(links)
+    stars = lambda groups: groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    groups = connected_components(stars(groups).unionByName(_similar_pairs(closest, sets)))
     for side in ("a", "b"):
         roots = groups.select(F.col("node").alias(side), F.col("root").alias(f"now_{side}"))
         near = near.join(roots, side, "left")
     apart = near.where(F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).join(closest, ["a", "b"], "left_anti")
-    return connected_components(links.unionByName(_similar_pairs(apart.select("a", "b"), sets)))
+    return connected_components(stars(groups).unionByName(_similar_pairs(apart.select("a", "b"), sets)))
 
 
 def _pairs_between(tiles: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
