@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,29 @@ def test_reload_is_idempotent_and_append_is_not(spark):
     assert store.read(loads.LISTINGS).count() == may
 
 
+def test_unreadable_delivery_replaces_its_file(spark):
+    extracts = RawTables(spark, data_dir("sf0.001")).listing_extracts
+    may, june = loads.extract_file_names()[:2]
+    # made-up delivery: May again, a year later, with no readable capacity
+    broken = extracts.where(F.col("file_name") == may).withColumns(
+        {"accommodates": F.lit("abc"), "arrived_at": F.col("arrived_at") + F.expr("INTERVAL 1 YEAR")}
+    )
+    before, after = (SimpleNamespace(listing_extracts=df) for df in (extracts, extracts.unionByName(broken)))
+    store = TableStore(spark, fresh_folder(spark, "broken-test"))
+    files = lambda: {r["file_name"]: r["count"] for r in store.read(loads.LISTINGS).groupBy("file_name").count().collect()}
+    loads.reload_months(store, before, [may, june])
+    first = files()
+    assert set(first) == {may, june}
+    loads.reload_months(store, after, [may])
+    cells = store.read(loads.QUARANTINE).count()
+    loads.reload_months(store, after, [may])
+    assert files() == {june: first[june]}
+    assert store.read(loads.QUARANTINE).count() == cells >= broken.count()
+    loads.ingest_all(store, before)
+    loads.ingest_all(store, after)
+    assert may not in files() and files()[june] == first[june]
+
+
 def test_landing_tables_are_declared_once_and_copied(spark):
     store = TableStore(spark, fresh_folder(spark, "declare-test"))
     assert len(loads.create_landing_tables(store)) == 5
