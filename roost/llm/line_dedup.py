@@ -1,13 +1,14 @@
 """Repeated runs of lines, kept where they first appear and deleted everywhere else.
 
-Lines are winnowed: of every stretch of neighbouring lines that has LEAST_WORDS words, the one
-with the smallest hash becomes a fingerprint, so two texts that share such a stretch share a
-fingerprint. Each fingerprint is joined to its first place in the corpus, the match is
-extended line by line in both directions, and runs of LEAST_WORDS words or more are deleted.
+Every shortest stretch of neighbouring lines with LEAST_WORDS words or more is a fingerprint,
+hashed as a whole, so the first place in the corpus with the same fingerprint holds the same
+lines. Each fingerprint is joined to that place, the match is extended line by line in both
+directions, and the run is deleted.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,16 +23,21 @@ LEAST_WORDS = 20
 _KEY = ("doc_id", "text_key")
 
 
-def winnow(hashes: list[int], words: list[int]) -> list[int]:
-    """Numbers of the lines that are fingerprints; none if the text has under LEAST_WORDS words."""
-    picked, total, start = set(), 0, 0
+def stretches(words: list[int]) -> list[tuple[int, int]]:
+    """(start, stop) of the stretches of LEAST_WORDS words that are shortest from their first or their last line.
+
+    Those inside a longer run cover all its lines.
+    """
+    found, total, start = set(), 0, 0
     for stop, n in enumerate(words, 1):
         total += n
         while total >= LEAST_WORDS:
-            picked.add(min(range(start, stop), key=lambda i: (hashes[i], -i)))
+            found.add((start, stop))
             total -= words[start]
             start += 1
-    return sorted(i for i in picked if words[i])
+        if start:
+            found.add((start - 1, stop))
+    return sorted(found)
 
 
 def repeated_run(own: list[int], first: list[int], at: int, first_at: int) -> tuple[int, int]:
@@ -45,20 +51,23 @@ def repeated_run(own: list[int], first: list[int], at: int, first_at: int) -> tu
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each text's line hashes, word counts and fingerprints."""
+    """Each text's line hashes, word counts and fingerprints with the line where each starts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, words, picks = [], [], []
+            hashes, words, prints = [], [], []
             for text in batch["text"]:
                 lines = [line.strip() for line in (text.as_py() or "").encode().split(b"\n")]
                 hashes.append([xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines])
                 words.append([line.count(b" ") + 1 if line else 0 for line in lines])
-                picks.append(winnow(hashes[-1], words[-1]))
-            lists = [pa.array(x, pa.list_(kind)) for x, kind in ((hashes, pa.int64()), (words, pa.int32()), (picks, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], *lists], [*_KEY, "hashes", "words", "picks"])
-
-    schema = "doc_id long, text_key long, hashes array<long>, words array<int>, picks array<int>"
+                data = array("q", hashes[-1]).tobytes()
+                spans = stretches(words[-1])
+                prints.append([{"print": xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) - (1 << 63), "at": a} for a, b in spans])
+            kind = pa.struct([("print", pa.int64()), ("at", pa.int32())])
+            lists = [pa.array(x, pa.list_(kind)) for x, kind in ((hashes, pa.int64()), (words, pa.int32()), (prints, kind))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], *lists], [*_KEY, "hashes", "words", "prints"])
+
+    schema = "doc_id long, text_key long, hashes array<long>, words array<int>, prints array<struct<print:long,at:int>>"
     return docs.select(*_KEY, "text").mapInArrow(run, schema)
 
 
@@ -66,9 +75,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, runs): the line runs to delete, as an array of (start, stop)."""
     lines = stored(_lines(docs), "text_lines").dropDuplicates(list(_KEY))
     lines = stored(lines, "distinct_text_lines")
-    prints = lines.select(*_KEY, F.explode("picks").alias("at"), "hashes").select(
-        F.get("hashes", F.col("at")).alias("print"), F.struct(*_KEY, "at").alias("place")
-    )
+    prints = lines.select(*_KEY, F.inline("prints")).select("print", F.struct(*_KEY, "at").alias("place"))
     first = prints.groupBy("print").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     matches = (
         prints.join(first, "print")

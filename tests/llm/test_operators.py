@@ -132,6 +132,26 @@ def test_repeated_lines_stay_once(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_runs_of_common_short_lines_are_found(spark):
+    rng = random.Random(10)
+    common = ["Read more", "Share this", "Next page"]
+    run = [f"{line} {' '.join(words(rng, 8))}" if i % 2 else line for i, line in enumerate(common * 3)]
+    alone = [(i, line) for i, line in enumerate(run)]
+    docs = spark.createDataFrame([*alone, (20, "\n".join([*run, "end"])), (21, "\n".join(["start", *run]))], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got[21] == ("start", len(run)) and all(got[i] == (text, 0) for i, text in alone)
+    assert got[20] == ("\n".join([*run, "end"]), 0)
+
+
+def test_last_short_line_of_a_run_goes_with_it(spark):
+    rng = random.Random(11)
+    run = [" ".join(words(rng, n)) for n in (10, 10, 5)]
+    rows = [(1, run[:2]), (2, run), (3, [*run, "end"])]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: "\n".join(run[:2]), 2: run[2], 3: "end"}
+
+
 def test_shards_take_rows_only_into_the_new_one(spark, docs, nothing):
     rows = sharding.shard_documents(docs).collect()
     assert all(r["grown_shard"] in (r["shard"], 8) for r in rows)
