@@ -26,17 +26,18 @@ _KEY = ("doc_id", "text_key")
 def stretches(words: list[int]) -> list[tuple[int, int]]:
     """(start, stop) of the stretches of LEAST_WORDS words that are shortest from their first or their last line.
 
-    Those inside a longer run cover all its lines.
+    Those inside a longer run cover all its lines. None begins or ends with a blank line.
     """
+    full = [i for i, n in enumerate(words) if n]
     found, total, start = set(), 0, 0
-    for stop, n in enumerate(words, 1):
-        total += n
+    for last in full:
+        total += words[last]
         while total >= LEAST_WORDS:
-            found.add((start, stop))
-            total -= words[start]
+            found.add((full[start], last + 1))
+            total -= words[full[start]]
             start += 1
         if start:
-            found.add((start - 1, stop))
+            found.add((full[start - 1], last + 1))
     return sorted(found)
 
 

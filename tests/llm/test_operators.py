@@ -152,6 +152,16 @@ def test_last_short_line_of_a_run_goes_with_it(spark):
     assert got == {1: "\n".join(run[:2]), 2: run[2], 3: "end"}
 
 
+def test_runs_with_blank_lines_between_are_found(spark):
+    rng, rows = random.Random(12), []
+    for i in range(0, 40, 2):
+        run = "\n\n".join(" ".join(words(rng, 12)) for _ in range(2))
+        rows += [(i, f"{i}\n{run}\nend"), (i + 1, f"{i + 1}\n{run}\nlast")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: f"{i}\nlast" if i % 2 else text for i, text in rows}
+    assert line_dedup.stretches([0, 12, 0, 0, 12, 0]) == [(1, 5)]
+
+
 def test_shards_take_rows_only_into_the_new_one(spark, docs, nothing):
     rows = sharding.shard_documents(docs).collect()
     assert all(r["grown_shard"] in (r["shard"], 8) for r in rows)
