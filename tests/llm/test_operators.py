@@ -120,6 +120,16 @@ def test_repeated_passages(spark, nothing):
     assert passage_dedup.repeated_passages(nothing).count() == 0
 
 
+def test_passages_meet_despite_earlier_phrases(spark):
+    rng = random.Random(13)
+    passage = words(rng, 60)
+    phrases = [[*words(rng, 25), *passage[i : i + 5], *words(rng, 25)] for i in range(56) for _ in range(8)]
+    rows = [*enumerate(phrases), (900, [*words(rng, 40), *passage]), (901, [*passage, *words(rng, 40)])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["first_doc_id"], r["start"], r["stop"]) for r in found} == {(901, 900, 0, 60)}
+
+
 def test_repeated_lines_stay_once(spark, nothing):
     rng = random.Random(7)
     run = [" ".join(words(rng, 12)) for _ in range(3)]
