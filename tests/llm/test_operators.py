@@ -130,6 +130,17 @@ def test_passages_meet_despite_earlier_phrases(spark):
     assert {(r["doc_id"], r["first_doc_id"], r["start"], r["stop"]) for r in found} == {(901, 900, 0, 60)}
 
 
+def test_passages_with_a_changed_or_inserted_word(spark):
+    rng, rows = random.Random(14), []
+    for i in range(0, 160, 2):
+        passage = words(rng, 50)
+        changed = [*passage[:25], "zzzz", *passage[25 + i // 2 % 2 :]]
+        rows += [(i, " ".join(passage)), (i + 1, " ".join(changed))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"] - 1, r["start"], r["first_stop"]) for r in found} <= {(i, 0, 50) for i in range(0, 160, 2)}
+    assert len(found) >= 78 and all(r["first_doc_id"] == r["doc_id"] - 1 and r["similarity"] > 0.79 for r in found)
+
+
 def test_repeated_lines_stay_once(spark, nothing):
     rng = random.Random(7)
     run = [" ".join(words(rng, 12)) for _ in range(3)]
