@@ -30,6 +30,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
 HIDDEN = frozenset("head noscript script style template title".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 
 _NAMES = re.compile(r"[a-z]+")
 
@@ -68,7 +70,14 @@ class _Blocks(HTMLParser):
             if self._open[i][0] in within:
                 return
 
+    def _leave_head(self) -> None:
+        """End a head whose end tag was left out, unless something hidden within it is open."""
+        if [tag for tag, _ in self._open if tag in HIDDEN] == ["head"]:
+            self._close("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag not in INLINE:
             self._end_block()
             self._close("p", frozenset({"table", "td"}))
@@ -89,6 +98,8 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         tags = {tag for tag, _ in self._open}
         if tags & HIDDEN:
             return

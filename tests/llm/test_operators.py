@@ -251,3 +251,9 @@ def test_page_text_on_held_out_layouts(spark):
     pages = spark.createDataFrame([(1, html, "old"), (2, None, None), (3, "", None)], "page_id long, html string, text string")
     got = {r["page_id"]: r["text"] for r in page_text.extract_text(pages, model).collect()}
     assert got == {1: "A & B One two. Three.", 2: "", 3: ""}
+
+
+def test_a_head_ends_without_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>n</noscript><style>p {}</style>"
+    for rest in ("<body><p>One", "<p>One", "<div>One</div>", "\nOne", "</head><body>One"):
+        assert [block.text for block in page_text.page_blocks(head + rest)] == ["One"]
