@@ -3,7 +3,8 @@
 Every run of five words of a document is looked up among those of the benchmark (Karp-Rabin
 hashes). Where some are shared, the longest common runs are marked again and again, without
 overlap in either text, until none of five words is left. An item counts as leaked if enough
-of its words are marked, in whatever order its parts appear.
+of its words are marked within one stretch of the document, in whatever order its parts appear.
+Of a short item nearly all words must be, since a common phrase covers half of it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import types as T
 from roost.llm import wordhash
 
 LEAST_RUN = 5
-LEAST_COVERAGE = 0.5
+#: The share of an item's words that must be marked, by the number of its words; between these in proportion.
+LEAST_COVERAGE = {10: 0.9, 15: 0.5}
+#: Length of the stretch that the marks must lie in, as a multiple of the item's.
+STRETCH = 3
 #: Benchmark text sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 16 << 20
 
@@ -62,12 +66,28 @@ class Items:
         found = []
         for i in np.unique(self.item[hit]):
             mine = self.item[hit] == i
-            share = tiled_words(at[mine], self.place[hit][mine]) / self.sizes[i]
-            if share >= LEAST_COVERAGE:
+            least = np.interp(self.sizes[i], list(LEAST_COVERAGE), list(LEAST_COVERAGE.values()))
+            share = most_tiled_words(at[mine], self.place[hit][mine], self.sizes[i], least * self.sizes[i]) / self.sizes[i]
+            if share >= least:
                 found.append((self.ids[i], share))
         return found
 
 
+def most_tiled_words(here: np.ndarray, there: np.ndarray, size: int, least: float) -> int:
+    """Most words marked within one stretch of the text, for an item of ``size`` words; 0 if under ``least``.
+
+    here is in ascending order. Stretches begin where a shared run does.
+    """
+    runs = here * (size + 1) + there
+    most, done = 0, 0
+    for start in np.unique(here[~np.isin(runs - size - 2, runs)]):
+        a, b = np.searchsorted(here, [start, start + STRETCH * size - LEAST_RUN + 1])
+        if b > done and len(np.unique(there[a:b, None] + np.arange(LEAST_RUN))) >= max(least, most + 1):
+            most = max(most, tiled_words(here[a:b], there[a:b]))
+        done = b
+    return most if most >= least else 0
+
+
 def tiled_words(here: np.ndarray, there: np.ndarray) -> int:
     """Words marked by greedy tiling, from the starts of all shared runs of LEAST_RUN words."""
     order = np.lexsort((here, here - there))

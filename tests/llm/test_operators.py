@@ -98,6 +98,17 @@ def test_leaks_are_found_in_any_order(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+def test_common_phrases_and_scattered_parts_are_no_leaks(spark):
+    rng = random.Random(15)
+    question, item = "What is the capital of Australia?", words(rng, 30)
+    parts = [word for i in range(0, 30, 6) for word in [*item[i : i + 6], *words(rng, 100)]]
+    texts = ["so what is the capital of France then", f"Quiz: {question} Canberra", " ".join(parts), " ".join([*parts, *item[:20]])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question), (2, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {r["doc_id"]: [x["item_id"] for x in r["benchmark_leaks"]] for r in found} == {0: [], 1: [1], 2: [], 3: [2]}
+
+
 def test_compact_windows_equal_brute_force():
     values = np.random.default_rng(2).integers(0, 1 << 63, 400).astype(np.uint64)
     expected = set()
