@@ -168,11 +168,11 @@ def test_runs_of_common_short_lines_are_found(spark):
     rng = random.Random(10)
     common = ["Read more", "Share this", "Next page"]
     run = [f"{line} {' '.join(words(rng, 8))}" if i % 2 else line for i, line in enumerate(common * 3)]
-    alone = [(i, line) for i, line in enumerate(run)]
-    docs = spark.createDataFrame([*alone, (20, "\n".join([*run, "end"])), (21, "\n".join(["start", *run]))], "doc_id long, text string")
+    alone = [*enumerate(f"{line}\n{' '.join(words(rng, 19))}" for line in run for _ in range(12))]
+    docs = spark.createDataFrame([*alone, (900, "\n".join([*run, "end"])), (901, "\n".join(["start", *run]))], "doc_id long, text string")
     got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got[21] == ("start", len(run)) and all(got[i] == (text, 0) for i, text in alone)
-    assert got[20] == ("\n".join([*run, "end"]), 0)
+    assert got[901] == ("start", len(run)) and all(got[i] == (text, 0) for i, text in alone)
+    assert got[900] == ("\n".join([*run, "end"]), 0)
 
 
 def test_last_short_line_of_a_run_goes_with_it(spark):
