@@ -169,7 +169,7 @@ class Encoder:
         return self._ids[shift + np.arange(len(shift))]
 
 
-def _text_batches(batch: pa.RecordBatch, column: str, most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+def text_batches(batch: pa.RecordBatch, column: str, most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most`` bytes in a column at most, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // most
@@ -192,7 +192,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "toke
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokens.value)
         for whole in batches:
-            for batch in _text_batches(whole, text):
+            for batch in text_batches(whole, text):
                 columns = [*batch.columns[:-1], encoder.encode(batch[text])]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

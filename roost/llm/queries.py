@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.llm import byte_bpe, decontamination, line_dedup, ngram_join, page_text, passage_dedup, personal_data, quality_rules, sharding, toxicity
+from roost.llm import byte_bpe, decontamination, line_dedup, ngram_join, packing, page_text, passage_dedup, personal_data, quality_rules, sharding, toxicity
 from roost.sources.raw import read_raw
 
 
@@ -96,3 +96,10 @@ def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of fifty words or more that an earlier document has as well."""
     return passage_dedup.repeated_passages(read_raw(spark, source_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of power-of-two lengths, with a checksum of the ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack(read_raw(spark, source_dir, "documents"), tokenizer, end_id=1)
+    return packing.add_checksum(packed).drop("token_ids")
