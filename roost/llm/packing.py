@@ -8,6 +8,7 @@ sequences of one length.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +25,10 @@ from tokenizers import Tokenizer
 from roost.llm.byte_bpe import text_batches
 
 #: Words of one task whose ids are kept for its later texts; a memory bound, not a limit of the result.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
+
+#: Texts encoded together.
+BLOCK_BYTES = 1 << 20
 
 #: str.split also parts words at these, which are not white space to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -66,8 +70,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         ids, sizes = [self._ids], [np.empty(0, dtype=np.int64)]
-        for at in range(0, len(words), 20_000):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + 20_000], add_special_tokens=False)]
+        for at in range(0, len(words), 4_000):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + 4_000], add_special_tokens=False)]
             sizes.append(np.array([len(one) for one in found]))
             ids.append(np.fromiter(chain.from_iterable(found), dtype=np.int32))
         self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words)), strict=True))
@@ -78,6 +82,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker, so that they share the words they know."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
     return WordEncoder(tokenizer_json)
 
 
@@ -107,7 +112,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json.value)
         for whole in batches:
-            for batch in text_batches(whole, "text"):
+            for batch in text_batches(whole, "text", BLOCK_BYTES):
                 ids, sizes = encoder.encode(batch["text"].to_pylist())
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
                 cut = [piece_lengths(n, longest) for n in sizes.tolist()]
