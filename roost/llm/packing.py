@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -33,7 +33,7 @@ BLOCK_BYTES = 1 << 20
 #: str.split also parts words at these, which are not white space to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
-PIECES = "start long, length long, doc_tokens long, token_ids array<int>"
+PIECES = "start long, length long, doc_tokens long, token_ids array<int>, ids_crc32 long"
 
 
 def _words(text: str) -> list[str]:
@@ -96,7 +96,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048)
     """Cut the ids of every document, followed by ``end_id``, into sequences of 1, 2, 4 ... ``longest`` ids.
 
     Returns a row per piece: doc_id, start (the document's ids before it), length,
-    doc_tokens, token_ids, sequence_id and offset (always 0: a piece fills its sequence).
+    doc_tokens, token_ids, ids_crc32 (of the ids as little-endian unsigned 32-bit numbers, to
+    compare stored sequences), sequence_id and offset (always 0: a piece fills its sequence).
     Null and empty texts have just the end id; repeated doc_ids are packed each for itself;
     an empty table gives no rows; other columns are ignored. The tokenizer must drop white
     space, so that words are encoded alike wherever they stand.
@@ -119,6 +120,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048)
                 lengths = np.array([n for pieces in cut for n in pieces], dtype=np.int64)
                 row = np.repeat(np.arange(len(cut)), [len(pieces) for pieces in cut])
                 ends = np.append(0, np.cumsum(lengths))
+                data = ids.astype("<u4")
                 starts = ends[:-1] - (np.cumsum(sizes) - sizes)[row]
                 columns = [
                     batch["doc_id"].take(pa.array(row)),
@@ -126,6 +128,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048)
                     pa.array(lengths),
                     pa.array(sizes[row]),
                     pa.ListArray.from_arrays(ends.astype(np.int32), ids),
+                    pa.array([crc32(data[a:b]) for a, b in pairwise(ends.tolist())], type=pa.int64()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
@@ -133,17 +136,3 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048)
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
 
-
-def add_checksum(packed: DataFrame) -> DataFrame:
-    """Add ids_crc32: the CRC-32 of each piece's ids as little-endian unsigned 32-bit numbers."""
-    schema = T.StructType([*packed.schema, T.StructField("ids_crc32", T.LongType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["token_ids"]
-            data = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            sums = [crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, type=pa.int64())], names=schema.names)
-
-    return packed.mapInArrow(run, schema)

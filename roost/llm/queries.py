@@ -101,5 +101,4 @@ def find_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's tokens in sequences of power-of-two lengths, with a checksum of the ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = packing.pack(read_raw(spark, source_dir, "documents"), tokenizer, end_id=1)
-    return packing.add_checksum(packed).drop("token_ids")
+    return packing.pack(read_raw(spark, source_dir, "documents"), tokenizer, end_id=1).drop("token_ids")

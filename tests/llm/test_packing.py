@@ -37,7 +37,7 @@ def test_pieces_join_to_the_ids_of_each_document(spark, tokenizer_file):
     tokenizer.encode_special_tokens = True
     rows = [(i, text, "x", 3) for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string, token_ids int").repartition(3)
-    found = packing.add_checksum(packing.pack(docs, tokenizer_file, END, longest=256)).collect()
+    found = packing.pack(docs, tokenizer_file, END, longest=256).collect()
 
     pieces = defaultdict(list)
     for row in found:
