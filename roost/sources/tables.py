@@ -1,27 +1,25 @@
 """Warehouse table storage on any Hadoop-compatible file system.
 
-Each table lives in ``<root>/<name>/`` as numbered versions ``v000001``,
-``v000002`` ... A full rebuild writes a new version; Spark's commit protocol
-writes ``_SUCCESS`` only when the job commits, and readers take the newest
-committed version. A failed rebuild therefore leaves the previous version
-readable, and nothing is ever deleted in place.
-
-Partition-level changes (reloading some months, appending a month) go into the
-current version: dynamic partition overwrite stages the new files and swaps
-only the touched partitions at commit, so it is safe to repeat.
+Each table lives in ``<root>/<name>/`` as numbered versions. A version is a folder with the
+files that one change wrote and a manifest, written last, that lists the parts of the whole
+table: for each partition the versions whose files it consists of. Replacing some months
+therefore writes those months only; the others keep their files, and readers see all of a
+change or nothing of it. A failed change leaves the version before it readable, and nothing
+is ever altered or deleted in place.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION_PREFIX = "v"
-_SCHEMA_FILE = "_declared_schema.json"
+_VERSION_PREFIX = "table_version="
+_MANIFEST = "_manifest.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,9 +35,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    draft = hpath.suffix(".draft")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    fs.rename(draft, hpath)  # the file appears whole
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -92,62 +92,75 @@ class TableStore:
         """Newest committed version of a table, or None if it has none."""
         for v in reversed(self._versions(name)):
             path = f"{self.root}/{name}/{v}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
+            if path_exists(self.spark, f"{path}/{_MANIFEST}"):
                 return path
         return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def _manifest(self, name: str) -> dict:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        declared = f"{path}/{_SCHEMA_FILE}"
-        if path_exists(self.spark, declared):
-            # an empty declared table has no data files to take the schema from
-            schema = T.StructType.fromJson(json.loads(_read_text(self.spark, declared)))
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.read.parquet(path)
+        return json.loads(_read_text(self.spark, f"{path}/{_MANIFEST}"))
 
-    def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Fully rebuild a table as a new version; the old one stays readable on failure."""
+    def parts(self, name: str) -> dict[str, list[str]]:
+        """The versions that hold each partition's files; '' is an unpartitioned table's only part."""
+        return self._manifest(name)["parts"]
+
+    def read(self, name: str) -> DataFrame:
+        manifest = self._manifest(name)
+        schema = T.StructType.fromJson(manifest["schema"])
+        folder = f"{self.root}/{name}"
+        paths = [f"{folder}/{version}/{part}".rstrip("/") for part, held in manifest["parts"].items() for version in held]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
+
+    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str], held: dict[str, list[str]], add: bool) -> str:
+        """Write df as a new version whose parts join those in ``held``, or take their place."""
         versions = self._versions(name)
-        nxt = int(versions[-1][len(_VERSION_PREFIX):]) + 1 if versions else 1
-        path = f"{self.root}/{name}/{_VERSION_PREFIX}{nxt:06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        number = int(versions[-1][len(_VERSION_PREFIX) :]) + 1 if versions else 1
+        version = f"{_VERSION_PREFIX}{number:06d}"
+        path = f"{self.root}/{name}/{version}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        new = self._written_parts(path, len(partition_by))
+        parts = held | {part: [*(held.get(part, []) if add else []), version] for part in new}
+        schema = T.StructType([f for f in df.schema if f.name not in partition_by] + [df.schema[c] for c in partition_by])
+        manifest = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "parts": parts}
+        _write_text(self.spark, f"{path}/{_MANIFEST}", json.dumps(manifest))
         return path
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
-        """Replace only the partitions present in ``df``; others are untouched.
+    def _written_parts(self, path: str, depth: int) -> list[str]:
+        parts = [""]
+        for _ in range(depth):
+            parts = [f"{part}/{d}".lstrip("/") for part in parts for d in list_dirs(self.spark, f"{path}/{part}") if "=" in d]
+        return parts
+
+    def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Fully rebuild a table as a new version; the old one stays readable on failure."""
+        return self._write(name, df, partition_by, {}, add=False)
+
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition_by: Sequence[str], also_empty: Collection[str] = ()
+    ) -> str:
+        """Replace only the partitions present in ``df``; others keep their files.
 
-        Creates the table when it has no version yet. Repeating the call with the
-        same rows gives the same table.
+        ``also_empty`` names values of a single partition column that lose their rows even if
+        ``df`` has none for them. Creates the table when it has no version yet. Repeating the
+        call with the same rows gives the same table.
         """
-        path = self.current_path(name)
-        if path is None:
-            return self.publish(name, df, partition_by)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-        return path
+        held = self.parts(name) if self.exists(name) else {}
+        kept = {part: versions for part, versions in held.items() if unquote(part.partition("=")[2]) not in also_empty}
+        return self._write(name, df, partition_by, kept, add=False)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Add rows to the current version without any duplicate check."""
-        path = self.current_path(name)
-        if path is None:
+        """Add rows to the table without any duplicate check; an existing table keeps its partitioning."""
+        if not self.exists(name):
             return self.publish(name, df, partition_by)
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
+        manifest = self._manifest(name)
+        return self._write(name, df, manifest["partition_by"], manifest["parts"], add=True)
 
     def create_if_absent(self, name: str, schema, partition_by: Sequence[str] = ()) -> bool:
         """Declare an empty table with a fixed schema unless it already has a version.
@@ -156,13 +169,12 @@ class TableStore:
         """
         if self.exists(name):
             return False
-        path = self.publish(name, self.spark.createDataFrame([], schema), partition_by)
-        _write_text(self.spark, f"{path}/{_SCHEMA_FILE}", json.dumps(schema.jsonValue()))
+        self.publish(name, self.spark.createDataFrame([], schema), partition_by)
         return True
 
     def copy(self, source: str, target: str) -> str:
-        """Store an unchanged copy of a table's current version under another name."""
-        return self.publish(target, self.read(source))
+        """Store an unchanged copy of a table's current version, with its partitions, under another name."""
+        return self.publish(target, self.read(source), self._manifest(source)["partition_by"])
 
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
         """Expose a result as a temporary view computed on read."""
