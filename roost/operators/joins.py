@@ -39,8 +39,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
         stored = df.checkpoint(eager=True)
     finally:
         df.unpersist()
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    return broadcast_if_small(stored, max_rows)
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table, or a cheap view of one, for broadcast if it has at most ``max_rows`` rows."""
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
 
 
 def lookup_join(

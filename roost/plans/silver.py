@@ -7,6 +7,8 @@ flags false (which biases averages toward 0, as the marts define them).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ from roost.schemas import (
 CENSUS_TOTALS = ["tot_p_p", "tot_p_m", "tot_p_f"]
 
 
-def silver_listings(landing: DataFrame) -> DataFrame:
-    """One cleaned row per landing row, 22 columns in landing order."""
+def silver_listings(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One cleaned row per landing row, 22 columns in landing order and those in ``keep``."""
     cols = []
     for name in LISTING_COLUMNS:
         c = F.col(name)
@@ -37,7 +39,7 @@ def silver_listings(landing: DataFrame) -> DataFrame:
         elif name in FLAG_COLUMNS:
             c = F.coalesce(c, F.lit(False))
         cols.append(c.alias(name))
-    return landing.select(*cols)
+    return landing.select(*cols, *keep)
 
 
 def silver_census_g01(landing: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roost.functions.keys import surrogate_key
 from roost.functions.measures import month_start
 from roost.operators.history import check_snapshot, check_snapshot_rerun, last_per_key, validity_ranges
+from roost.operators.joins import broadcast_if_small
 from roost.schemas import HOST_TRACKED_COLUMNS
 
 DEFAULT_AS_OF = dt.date(2021, 4, 30)
@@ -155,11 +156,12 @@ def fact_with_current_host(silver: DataFrame, host_snapshot: DataFrame, property
 
     Only the stored fact needs the property and room-type keys, so only it pays for the pass
     that collects them; reports use ``with_current_host``. Every room type of the snapshot
-    window appears in the property snapshot, so both key lists come from one aggregate.
+    window appears in the property snapshot, so both key lists come from one aggregate. They
+    are broadcast if small, so the rows of a common room type stay spread over tasks.
     """
     kinds = property_snapshot.select("property_id", "room_type").distinct().checkpoint()
-    properties = kinds.select(F.col("property_id").alias("dim_property_id")).distinct()
-    rooms = kinds.select(room_type_key(F.col("room_type")).alias("dim_roomtype_id")).distinct()
+    properties = broadcast_if_small(kinds.select(F.col("property_id").alias("dim_property_id")).distinct())
+    rooms = broadcast_if_small(kinds.select(room_type_key(F.col("room_type")).alias("dim_roomtype_id")).distinct())
     keyed = with_current_host(silver, host_snapshot).withColumns(
         {
             "dim_host_id": F.col("host_id"),
