@@ -68,6 +68,16 @@ def parse_int(c: Column) -> Column:
     )
 
 
+def parse_id(c: Column) -> Column:
+    """Bigint of the space-trimmed text; a zero fraction is accepted (7.0 is 7).
+
+    Null when the text is not a whole number or overflows.
+    """
+    t = F.trim(c)
+    wide = t.try_cast(_WIDE_DECIMAL)
+    return F.when(t.rlike(r"^[0-9]{1,18}$"), t.try_cast("bigint")).when(wide == F.floor(wide), wide.try_cast("bigint"))
+
+
 def int_violation(c: Column) -> Column:
     """Reason an integer cell cannot land, or null when it can (or is null)."""
     t = F.trim(c)

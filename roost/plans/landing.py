@@ -117,6 +117,27 @@ def quarantine_listings(extracts: DataFrame) -> DataFrame:
     return _explode_reasons(bad_rows, _numeric_reasons(), ["file_name", "arrived_at", "listing_id", "scrape_id"])
 
 
+def read_ids(text_rows: DataFrame) -> DataFrame:
+    """Delivered rows with their id cells, given as text, as bigint; unreadable ids become null."""
+    return text_rows.withColumns({c: C.parse_id(_cell(c)) for c in ID_COLUMNS})
+
+
+def readable_ids() -> Column:
+    """True when every id cell, given as text, is missing or a whole number."""
+    cond = F.lit(True)
+    for c in ID_COLUMNS:
+        cond = cond & (_cell(c).isNull() | C.parse_id(_cell(c)).isNotNull())
+    return cond
+
+
+def quarantine_ids(text_rows: DataFrame) -> DataFrame:
+    """One row per id cell, given as text, that is not a whole number."""
+    reasons = [(c, F.when(_cell(c).isNotNull() & C.parse_id(_cell(c)).isNull(), F.lit("not_an_id"))) for c in ID_COLUMNS]
+    kept = text_rows.where(~readable_ids()).withColumns({f"__{c}": C.parse_id(_cell(c)) for c in ("listing_id", "scrape_id")})
+    cells = _explode_reasons(kept, reasons, ["file_name", "arrived_at", "__listing_id", "__scrape_id"])
+    return cells.withColumnsRenamed({"__listing_id": "listing_id", "__scrape_id": "scrape_id"})
+
+
 def ingest_listing_extracts(extracts: DataFrame) -> DataFrame:
     """Landing rows of every file in its latest delivery."""
     return land_listings(latest_deliveries(extracts))

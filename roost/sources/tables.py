@@ -11,15 +11,18 @@ is ever altered or deleted in place.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "table_version="
 _MANIFEST = "_manifest.json"
+_SLASHES = ":/+"  # file:/x and file:///x are one file
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,6 +62,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """A file, or the data files in a folder, with their URIs as ``file_uri`` gives them for their rows."""
+    fs, hpath = _fs(spark, path)
+    found = [s.getPath() for s in fs.listStatus(hpath) if s.isFile()]
+    return {
+        p.toString(): re.sub(_SLASHES, ":/", p.toUri().toString()) for p in found if not p.getName().startswith(("_", "."))
+    }
+
+
+def file_uri() -> Column:
+    """The URI of the file that a scanned row comes from."""
+    return F.regexp_replace("_metadata.file_path", _SLASHES, ":/")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, empty if it has none."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return (reader.readLine() or "").removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints, taken from ``spark.checkpoint.dir``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from types import SimpleNamespace
@@ -26,14 +27,15 @@ def test_dirty_csv_header_binds_by_name(spark):
         fh.write(",nan,12,Ana,20210110000000,6,\n")
     raw = csv_extracts.read_listing_deliveries(spark, [(path, "01_2021.csv", "2021-01-12 00:00:00")])
     assert raw.columns[:4] == ["listing_id", "scrape_id", "scraped_date", "host_id"]
-    landed = {r["listing_id"]: r for r in landing.land_listings(raw).collect()}
+    landed = {r["listing_id"]: r for r in landing.land_listings(landing.read_ids(raw)).collect()}
     assert landed[11]["host_name"] == 'Smith, "Jo"' and float(landed[11]["price"]) == 150.0
     assert landed[12]["price"] is None and landed[12]["scraped_date"] is None
 
 
 def test_header_names_normalize():
     assert csv_extracts.clean_header_name(" Listing_Id ") == "listing_id"
-    assert csv_extracts.is_blank_header("Unnamed: 0") and csv_extracts.is_blank_header("_c3") and csv_extracts.is_blank_header("  ")
+    assert csv_extracts.is_blank_header("Unnamed: 0") and csv_extracts.is_blank_header("  ")
+    assert csv_extracts.header_layout('Price, HOST_ID ,,shoe_size,"price",Unnamed: 5') == ("price", "host_id", None, None, None, None)
 
 
 def test_store_versions_and_partition_reload(spark):
@@ -108,5 +110,43 @@ def test_deliveries_with_different_layouts_combine_by_name(spark):
     raw = csv_extracts.read_listing_deliveries(
         spark, [(first, "02_2021.csv", "2021-02-12 00:00:00"), (second, "03_2021.csv", "2021-03-12 00:00:00")]
     )
-    got = sorted((r["listing_id"], r["host_id"], float(r["price"]), r["accommodates"], r["file_name"]) for r in landing.land_listings(raw).collect())
+    got = sorted((r["listing_id"], r["host_id"], float(r["price"]), r["accommodates"], r["file_name"]) for r in landing.land_listings(landing.read_ids(raw)).collect())
     assert got == [(1, 7, 100.0, 2, "02_2021.csv"), (2, 8, 55.5, 3, "03_2021.csv")]
+
+
+def test_csv_deliveries_land_by_name_and_replace_earlier_ones(spark):
+    folder = tempfile.mkdtemp(prefix="roost-csv-")
+
+    def deliver(name, text):
+        path = os.path.join(folder, f"{name} 100%.csv")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        return path
+
+    # made-up extracts: a line break in a cell, bad ids, an unknown column, and a file without a readable row
+    first = deliver("a", "listing_id,scrape_id,host_id,host_name,price,accommodates\n1,20210210000000,7,Old,1.0,1\n")
+    second = deliver(
+        "b",
+        "HOST_NAME, Host_Id ,listing_id,scrape_id,shoe_size,price\n"
+        '"Ana, ""A""\nand Bo\r",7.0,1,20210210000000,44,10.0\n'
+        "Cy,7.5,2,20210210000000,44,10.0\n"
+        "Di,x,3,20210210000000,44,abc\n"
+        " Ed ,8,,20210210000000,44,\n",
+    )
+    third = deliver("c", "listing_id,scrape_id,host_id,price\n4,20210310000000,7,5\n")
+    fourth = deliver("d", "listing_id,scrape_id,host_id,price\n4,20210310000000,7,five\n")
+    deliveries = [
+        (second, "02_2021.csv", dt.datetime(2021, 3, 1)),
+        (first, "02_2021.csv", dt.datetime(2021, 2, 1)),
+        (third, "03_2021.csv", dt.datetime(2021, 3, 1)),
+    ]
+    store = TableStore(spark, fresh_folder(spark, "csv-test"))
+    for _ in range(2):
+        rows = {r["host_name"]: r for r in loads.ingest_csv(store, deliveries).collect()}
+        assert set(rows) == {'Ana, "A"\nand Bo\r', " Ed ", None}
+        assert rows['Ana, "A"\nand Bo\r']["host_id"] == 7 and rows[" Ed "]["listing_id"] is None
+        cells = store.read(loads.QUARANTINE).select("listing_id", "column_name", "value").collect()
+        assert sorted(map(tuple, cells)) == [(2, "host_id", "7.5"), (3, "host_id", "x"), (3, "price", "abc")]
+    later = loads.ingest_csv(store, [(fourth, "03_2021.csv", dt.datetime(2021, 4, 1))])
+    assert {r["file_name"] for r in later.collect()} == {"02_2021.csv"}
+    assert store.read(loads.QUARANTINE).count() == 4
