@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.plans import activity, audits, census, host_history, landing, loads, marts, questions, silver, star, warehouse
+from roost.plans import activity, audits, census, host_history, landing, loads, marts, questions, revisions, silver, star, warehouse
 from roost.sources.raw import RawTables
 from roost.session import tune
 from roost.sources.tables import TableStore, fresh_folder
@@ -333,6 +333,12 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.build_warehouse(_store(spark, "warehouse"), RawTables(spark, source_dir))
 
 
+@job
+def published_figure_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each neighbourhood's monthly figures after every delivery that changed them."""
+    return revisions.published_figure_revisions(RawTables(spark, source_dir).listing_extracts)
+
+
 # ------------------------------------------------------------------ questions
 
 

@@ -263,47 +263,6 @@ def mart_host_neighbourhood_fixed(enriched: DataFrame, lgas: DataFrame, suburbs:
 # superhost flag). Rounding to 2 decimals of 100 * n / d uses integer arithmetic.
 
 
-def _sql_round_percent(n: str, d: str) -> str:
-    return f"CASE WHEN ({d}) <> 0 THEN CAST(sign({n}) * ((abs({n}) * 20000 + ({d})) // (2 * ({d}))) AS DOUBLE) / 100 END"
-
-
-def _sql_mean(expr: str, cond: str) -> str:
-    return f"CAST(sum({expr}) FILTER (WHERE {cond}) AS DOUBLE) / count({expr}) FILTER (WHERE {cond})"
-
-
-MART_PROPERTY_TYPE_SQL = f"""
-WITH agg AS (
-  SELECT property_type, room_type, accommodates, CAST(date_trunc('month', scraped_date) AS DATE) AS month_start,
-         count(*) AS n, count(*) FILTER (WHERE has_availability) AS a,
-         min(price) FILTER (WHERE has_availability) AS min_price,
-         max(price) FILTER (WHERE has_availability) AS max_price,
-         quantile_cont(CAST(price * 100 AS BIGINT), 0.5) FILTER (WHERE has_availability) / 100.0 AS median_price,
-         {_sql_mean('price', 'has_availability')} AS avg_price,
-         count(DISTINCT CASE WHEN has_availability THEN host_id END) AS distinct_hosts,
-         count(DISTINCT host_id) AS all_hosts,
-         count(*) FILTER (WHERE has_availability AND host_is_superhost) AS superhost_rows,
-         {_sql_mean('review_scores_rating', 'has_availability')} AS avg_review_score,
-         CAST(coalesce(sum(30 - availability_30) FILTER (WHERE has_availability), 0) AS BIGINT) AS total_stays,
-         coalesce(sum((30 - availability_30) * price) FILTER (WHERE has_availability), 0) AS revenue
-  FROM fact_with_host GROUP BY 1, 2, 3, 4
-),
-lagged AS (
-  SELECT *, lag(a) OVER w AS prev_a, lag(n - a) OVER w AS prev_i
-  FROM agg WINDOW w AS (PARTITION BY property_type, room_type, accommodates ORDER BY month_start ASC NULLS LAST)
-)
-SELECT property_type, room_type, accommodates, month_start,
-       CAST(a AS DOUBLE) / CAST(n AS DOUBLE) * 100.0 AS active_listing_rate,
-       min_price, max_price, CAST(median_price AS DOUBLE) AS median_price, avg_price, distinct_hosts,
-       CASE WHEN all_hosts = 0 THEN 0.0 ELSE CAST(superhost_rows AS DOUBLE) / CAST(all_hosts AS DOUBLE) END * 100.0 AS superhost_rate,
-       avg_review_score,
-       CASE WHEN prev_a <> 0 THEN CAST(a - prev_a AS DOUBLE) / CAST(prev_a AS DOUBLE) * 100.0 END AS pct_change_active,
-       CASE WHEN prev_i <> 0 THEN CAST((n - a) - prev_i AS DOUBLE) / CAST(prev_i AS DOUBLE) * 100.0 END AS pct_change_inactive,
-       total_stays,
-       CASE WHEN a = 0 THEN 0.0 ELSE CAST(revenue AS DOUBLE) / CAST(a AS DOUBLE) END AS avg_estimated_revenue_per_active_listing
-FROM lagged
-"""
-
-
 def _host_neighbourhood_sql(rows: str) -> str:
     return f"""
 WITH rows AS ({rows}),

@@ -67,15 +67,11 @@ QUERY_SQL: dict[str, str] = {
     "dim_property": "SELECT * FROM dim_property",
     "dim_room_type": "SELECT * FROM dim_room_type",
     "dim_lga": "SELECT * FROM dim_lga",
-    "mart_property_type": marts.MART_PROPERTY_TYPE_SQL,
     "mart_host_neighbourhood": marts.MART_HOST_NEIGHBOURHOOD_SQL,
     "mart_host_neighbourhood_fixed": marts.MART_HOST_NEIGHBOURHOOD_FIXED_SQL,
     "age_revenue_correlation": questions.AGE_REVENUE_CORRELATION_SQL,
     "income_revenue_correlation": questions.INCOME_REVENUE_CORRELATION_SQL,
     "rent_vs_revenue_by_lga": questions.RENT_VS_REVENUE_BY_LGA_SQL,
-    "best_listing_type": questions.BEST_LISTING_TYPE_SQL,
-    "host_concentration": questions.HOST_CONCENTRATION_SQL,
-    "host_concentration_fixed": questions.HOST_CONCENTRATION_FIXED_SQL,
     "mortgage_coverage_fixed": questions.MORTGAGE_COVERAGE_FIXED_SQL,
     "lga_listing_density": questions.LGA_LISTING_DENSITY_SQL,
     "listing_lifecycle": activity.LISTING_LIFECYCLE_SQL,
@@ -84,7 +80,6 @@ QUERY_SQL: dict[str, str] = {
     "listing_price_changes": activity.LISTING_PRICE_CHANGES_SQL,
     "top_listings_by_revenue": activity.TOP_LISTINGS_BY_REVENUE_SQL,
     "host_portfolio": activity.HOST_PORTFOLIO_SQL,
-    "neighbourhood_host_concentration": activity.NEIGHBOURHOOD_HOST_CONCENTRATION_SQL,
     "occupancy_by_room_type": activity.OCCUPANCY_BY_ROOM_TYPE_SQL,
     "price_outliers": activity.PRICE_OUTLIERS_SQL,
     "rolling_three_month_revenue": activity.ROLLING_THREE_MONTH_REVENUE_SQL,

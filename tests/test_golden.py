@@ -138,3 +138,42 @@ def test_percent_rounds_away_from_zero_for_either_sign(spark):
     rows = spark.createDataFrame([(1, 3), (-1, 3), (1, -3), (400, -200), (1, 0)], "n long, d long")
     got = [r[0] for r in rows.select(round_percent(F.col("n"), F.col("d"))).collect()]
     assert got == [33.33, -33.33, -33.33, -200.0, None]
+
+
+def test_best_type_of_the_five_best_neighbourhoods(spark):
+    # ten nights at 100, 200 ... 600 a night: the first of six neighbourhoods earns least and drops out
+    rows = [(f"n{i}", "flat", "room", 1, 100 * i, 20, True, D(2021, 2, 1)) for i in range(1, 7)]
+    rows += [
+        ("n6", "flat", "room", 1, 600, 20, True, D(2021, 3, 1)),  # flats: two rows, 20 nights
+        ("n6", "house", "room", 4, 600, 10, True, D(2021, 3, 1)),  # houses: one row, 20 nights, a tie
+        ("n6", "barn", "room", 4, 600, 15, True, D(2021, 3, 1)),  # barns: 15 nights
+        ("n5", "barn", "room", 4, 500, 0, False, D(2021, 3, 1)),  # not available
+        ("n4", "barn", "room", 4, 400, 0, True, D(2020, 12, 31)),  # another year
+        ("n3", "barn", "room", 4, 0, 0, True, D(2021, 3, 1)),  # no price
+    ]
+    schema = (
+        "listing_neighbourhood string, property_type string, room_type string, accommodates int, price int, "
+        "availability_30 int, has_availability boolean, scraped_date date"
+    )
+    fact = spark.createDataFrame(rows, schema).withColumn("price", F.col("price").cast("decimal(18,2)"))
+    best = questions.best_listing_type(fact.withColumn("listing_id", F.lit(1))).collect()
+    got = [(r["listing_neighbourhood"], r["property_type"], r["num_listings"], r["total_stay_nights"]) for r in best]
+    assert sorted(got[:2]) == [("n6", "flat", 2, 20), ("n6", "house", 1, 20)]
+    assert got[2:] == [(f"n{i}", "flat", 1, 10) for i in (2, 3, 4, 5)]
+
+
+def test_hosts_in_one_or_several_lgas(spark):
+    rows = [
+        (1, 11, " ALPHA", True, 10), (1, 12, "alpha", True, 10),  # two listings in one LGA
+        (2, 21, "alpha", True, 10), (2, 22, "beta", True, 10),  # two listings in two LGAs
+        (3, 31, "beta", True, 10), (3, 31, "beta", True, 10),  # one listing in two months
+        (4, 41, "alpha", True, 10), (4, 42, "beta", False, 10), (4, 43, "beta", True, 0),  # one that counts
+        (5, 51, "nowhere", True, 10), (5, 52, "nowhere", True, 10),  # in no LGA
+    ]
+    schema = "dim_host_id long, listing_id long, listing_neighbourhood string, has_availability boolean, price int"
+    fact = spark.createDataFrame(rows, schema).withColumns({"price": F.col("price").cast("decimal(18,2)"), "scraped_date": F.lit(D(2021, 2, 1))})
+    lgas = spark.createDataFrame([("a", "1", "Alpha"), ("b", "2", "Beta ")], "lga_id string, lga_code string, lga_name string")
+    months = questions.host_concentration(fact, lgas).collect()
+    assert [tuple(r) for r in months] == [(questions.CONCENTRATED, 2, 66.67), (questions.DISTRIBUTED, 1, 33.33)]
+    listings = questions.host_concentration_fixed(fact, lgas).collect()
+    assert [tuple(r) for r in listings] == [(questions.CONCENTRATED, 1, 50.0), (questions.DISTRIBUTED, 1, 50.0)]
