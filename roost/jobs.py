@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.plans import activity, audits, census, host_history, landing, loads, marts, questions, revisions, silver, star, warehouse
+from roost.plans import activity, audits, bronze, census, constraints, host_history, landing, loads, marts, questions, revisions, silver, star, warehouse
 from roost.sources.raw import RawTables
 from roost.session import tune
 from roost.sources.tables import TableStore, fresh_folder
@@ -333,6 +333,20 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.build_warehouse(_store(spark, "warehouse"), RawTables(spark, source_dir))
 
 
+@job
+def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse and count what breaks each rule of its star schema."""
+    store = _store(spark, "warehouse")
+    warehouse.build_star(store, RawTables(spark, source_dir))
+    return constraints.check_star(store)
+
+
+@job
+def build_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landing tables, copy them to the bronze layer and list its columns."""
+    return bronze.build_bronze(_store(spark, "landing"), _store(spark, "bronze"), RawTables(spark, source_dir))
+
+
 @job
 def published_figure_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each neighbourhood's monthly figures after every delivery that changed them."""

@@ -40,6 +40,12 @@ def build_warehouse(store: TableStore, raw: RawTables, as_of: dt.date | str | No
 
     Returns the listing-neighbourhood mart as stored.
     """
+    build_star(store, raw, as_of)
+    return _publish_marts(store)
+
+
+def build_star(store: TableStore, raw: RawTables, as_of: dt.date | str | None = None) -> None:
+    """Rebuild all layers but the marts."""
     rows, bad = loads._landed(raw.listing_extracts, None)
     store.publish(loads.LISTINGS, rows, ["file_name"])
     store.publish(loads.QUARANTINE, bad, ["file_name"])
@@ -49,7 +55,6 @@ def build_warehouse(store: TableStore, raw: RawTables, as_of: dt.date | str | No
     fact = _new_fact(store)
     store.publish("fact_listing", fact, ["scrape_month"])
     store.publish(FACT_MONTHS, month_fingerprints(store.read("fact_listing")))
-    return _publish_marts(store)
 
 
 def refresh_warehouse(

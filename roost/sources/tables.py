@@ -200,9 +200,9 @@ class TableStore:
         self.publish(name, self.spark.createDataFrame([], schema), partition_by)
         return True
 
-    def copy(self, source: str, target: str) -> str:
-        """Store an unchanged copy of a table's current version, with its partitions, under another name."""
-        return self.publish(target, self.read(source), self._manifest(source)["partition_by"])
+    def copy(self, source: str, target: str, to: TableStore | None = None) -> str:
+        """Store an unchanged copy of a table's current version, with its partitions, in this store or another."""
+        return (to or self).publish(target, self.read(source), self._manifest(source)["partition_by"])
 
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
         """Expose a result as a temporary view computed on read."""

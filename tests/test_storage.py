@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from roost.plans import landing, loads
+from roost.plans import bronze, landing, loads
 from roost.sources import csv_extracts
 from roost.sources.raw import RawTables
 from roost.sources.tables import TableStore, fresh_folder
@@ -94,8 +94,27 @@ def test_landing_tables_are_declared_once_and_copied(spark):
     assert len(loads.create_landing_tables(store)) == 5
     assert loads.create_landing_tables(store) == []
     assert store.read(loads.LISTINGS).columns == landing.LANDING_COLUMNS
-    loads.copy_to_bronze(store)
-    assert store.read("bronze_census_g01").count() == 0 and len(store.read("bronze_census_g01").columns) == 109
+    copies = TableStore(spark, fresh_folder(spark, "copies-test"))
+    for name in loads.landing_schemas():
+        store.copy(name, name, copies)
+        assert copies.read(name).schema == store.read(name).schema and copies.read(name).count() == 0
+    rows = {(r["table_name"], r["column_name"]): r for r in bronze.catalogue(copies, ["census_g01", loads.LISTINGS]).collect()}
+    assert len(rows) == 109 + 23
+    assert tuple(rows[loads.LISTINGS, "price"])[2:] == (13, "decimal(18,2)", 0, 0)
+
+
+def test_bronze_layer_equals_landing_and_counts_filled_cells(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    landed, copies = (TableStore(spark, fresh_folder(spark, name)) for name in ("landing-test", "bronze-test"))
+    for _ in range(2):
+        found = {(r["table_name"], r["column_name"]): r for r in bronze.build_bronze(landed, copies, raw).collect()}
+    for name in loads.landing_schemas():
+        rows = copies.read(name)
+        assert rows.exceptAll(landed.read(name)).isEmpty() and landed.read(name).exceptAll(rows).isEmpty()
+    listings = copies.read(loads.LISTINGS)
+    row = found[loads.LISTINGS, "review_scores_rating"]
+    assert (row["rows"], row["filled"]) == (listings.count(), listings.where("review_scores_rating IS NOT NULL").count())
+    assert copies.parts(loads.LISTINGS).keys() == landed.parts(loads.LISTINGS).keys()
 
 
 def test_deliveries_with_different_layouts_combine_by_name(spark):
