@@ -125,7 +125,7 @@ class MergeTable:
         return alive
 
 
-class _Numbering(dict):
+class Numbering(dict):
     """Numbers keys in the order in which they are first asked for."""
 
     def __missing__(self, key: str) -> int:
@@ -142,7 +142,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers = _Numbering()
+        self._numbers = Numbering()
         self._ids, self._ends = np.empty(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:

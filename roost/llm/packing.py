@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from roost.llm.byte_bpe import text_batches
+from roost.llm.byte_bpe import Numbering, text_batches
 
 #: Words of one task whose ids are kept for its later texts; a memory bound, not a limit of the result.
 REMEMBERED_WORDS = 800_000
@@ -31,13 +31,13 @@ REMEMBERED_WORDS = 800_000
 BLOCK_BYTES = 1 << 20
 
 #: str.split also parts words at these, which are not white space to tokenizers.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 PIECES = "start long, length long, doc_tokens long, token_ids array<int>, ids_crc32 long"
 
 
 def _words(text: str) -> list[str]:
-    if _SEPARATORS.search(text):
+    if any(c in text for c in _SEPARATORS):
         return re.findall(r"(?:\S|[\x1c-\x1f])+", text)
     return text.split()
 
@@ -51,7 +51,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self._numbers = Numbering()
         self._ids, self._ends = np.empty(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +59,9 @@ class WordEncoder:
         if len(self._numbers) > REMEMBERED_WORDS:
             self._forget()
         split = [_words(text or "") for text in texts]
-        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self._numbers]
-        self._learn(new)
-        number = self._numbers.__getitem__
-        word = np.fromiter(map(number, chain.from_iterable(split)), dtype=np.int64)
+        old = len(self._numbers)
+        word = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(split)), dtype=np.int64)
+        self._learn(list(islice(reversed(self._numbers), len(self._numbers) - old))[::-1])
         starts, sizes = self._ends[word], self._ends[word + 1] - self._ends[word]
         ends = np.append(0, np.cumsum(sizes))
         ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -74,7 +73,6 @@ class WordEncoder:
             found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + 4_000], add_special_tokens=False)]
             sizes.append(np.array([len(one) for one in found]))
             ids.append(np.fromiter(chain.from_iterable(found), dtype=np.int32))
-        self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words)), strict=True))
         self._ids = np.concatenate(ids)
         self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes), dtype=np.int64))
 
