@@ -16,7 +16,7 @@ ARTICLES = [
     ("article", ""), ("article", "post"), ("article", "entry"), ("main", ""), ("main", "content"),
     ("div", "content"), ("div", "post-body"), ("div", "entry-content"), ("div", "article-text"),
     ("div", "story"), ("section", "article-body"), ("section", "post"), ("div", "main-content"),
-]
+]
 
 #: Everything else on a page: tag, names, and whether it can stand inside the article.
 CLUTTER = [
@@ -31,7 +31,7 @@ CLUTTER = [
     ("section", "comments", True), ("div", "comments", True), ("ol", "comment-list", True), ("div", "comment", True),
     ("div", "replies", True), ("div", "share", True), ("div", "social", True), ("div", "related", True),
     ("div", "pagination", True), ("p", "copyright", True), ("div", "legal", False), ("div", "popup", False),
-]
+]
 
 _SYLLABLES = "ka lo mi ren ta su vel or ni pa dro ke sha um bi fer go la tin".split()
 

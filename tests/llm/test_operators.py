@@ -242,7 +242,7 @@ def test_personal_data(spark, nothing):
     spans = {r["doc_id"]: [(s["kind"], s["start"], s["stop"]) for s in r["spans"]] for r in found}
     assert [(k, base[a:b]) for k, a, b in spans[1]] == [
         ("email", "a.b@c.example"), ("ip", "10.0.0.3"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
-    ]
+    ]
     assert spans[2] == [("secret", 13, 22)] and spans[3] == []
     assert personal_data.find_personal_data(nothing).count() == 0
 
