@@ -169,7 +169,7 @@ def test_hosts_in_one_or_several_lgas(spark):
         (3, 31, "beta", True, 10), (3, 31, "beta", True, 10),  # one listing in two months
         (4, 41, "alpha", True, 10), (4, 42, "beta", False, 10), (4, 43, "beta", True, 0),  # one that counts
         (5, 51, "nowhere", True, 10), (5, 52, "nowhere", True, 10),  # in no LGA
-    ]
+    ]
     schema = "dim_host_id long, listing_id long, listing_neighbourhood string, has_availability boolean, price int"
     fact = spark.createDataFrame(rows, schema).withColumns({"price": F.col("price").cast("decimal(18,2)"), "scraped_date": F.lit(D(2021, 2, 1))})
     lgas = spark.createDataFrame([("a", "1", "Alpha"), ("b", "2", "Beta ")], "lga_id string, lga_code string, lga_name string")

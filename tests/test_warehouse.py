@@ -17,7 +17,7 @@ LOOKUPS = ("census_g01", "census_g02", "lga_codes", "lga_suburbs")
 TABLES = [
     loads.LISTINGS, loads.QUARANTINE, "silver_listings", "snapshot_hosts", "snapshot_properties", "snapshot_room_types",
     "dim_host", "dim_property", "dim_room_type", "dim_lga", "fact_listing", warehouse.FACT_MONTHS, *warehouse.MARTS,
-]
+]
 
 
 def rows_of(store, name):
