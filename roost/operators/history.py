@@ -136,24 +136,25 @@ def scd2_merge(
     closed = history.where(F.col(to_col).isNotNull()).select(*cols)
     open_ = history.where(F.col(to_col).isNull()).select(*cols)
     b = batch.select(F.col(key), *[F.col(c).alias(f"__b_{c}") for c in tracked], F.lit(True).alias("__in_batch"))
-    j = open_.join(b, key, "full_outer")
     in_hist = F.col(from_col).isNotNull()
     in_batch = F.col("__in_batch").isNotNull()
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"__b_{c}"))
-    kept = j.where(in_hist & (~in_batch | same)).select(*cols)
-    closing = j.where(in_hist & in_batch & ~same).select(
-        key, *tracked, from_col, at.alias(to_col), F.lit(False).alias(current_col)
-    )
-    opening = j.where(in_batch & (~in_hist | ~same)).select(
-        key,
-        *[F.col(f"__b_{c}").alias(c) for c in tracked],
-        at.alias(from_col),
-        F.lit(None).cast("date").alias(to_col),
-        F.lit(True).alias(current_col),
+    types = {f.name: f.dataType for f in history.schema}
+
+    def version(values: Sequence[Column]) -> Column:
+        return F.struct(*[v.cast(types[c]).alias(c) for c, v in zip(cols, values, strict=True)])
+
+    old = [F.col(key), *[F.col(c) for c in tracked], F.col(from_col)]
+    kept = version([*old, F.col(to_col), F.col(current_col)])
+    closing = version([*old, at, F.lit(False)])
+    opening = version([F.col(key), *[F.col(f"__b_{c}") for c in tracked], at, F.lit(None), F.lit(True)])
+    versions = (
+        F.when(in_hist & (~in_batch | same), F.array(kept)).when(in_hist, F.array(closing, opening)).otherwise(F.array(opening))
     )
-    return closed.unionByName(kept).unionByName(closing).unionByName(opening)
+    merged = open_.join(b, key, "full_outer").select(F.inline(versions))
+    return closed.unionByName(merged)
 
 
 def join_as_of(

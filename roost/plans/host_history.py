@@ -81,22 +81,19 @@ def fact_listing_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def replay(store, observations: DataFrame, write_every: int = 4) -> DataFrame:
+def replay(store, observations: DataFrame) -> DataFrame:
     """Build history by merging each scrape date's batch in ascending date order.
 
     ``observations`` should be stored partitioned by ``scraped_date`` so each
-    batch read prunes to one date. Every ``write_every`` merges (and after the
-    last) the history is written as a new table version and read back, which
-    keeps lineage to a few merges; a failed run can resume from the last
-    written version.
+    batch read prunes to one date. After every merge the history is written as a
+    new table version and read back, so a merge's plan never holds the one before
+    and a failed run can resume from the last written version.
     """
     days = [r[0] for r in observations.select("scraped_date").distinct().orderBy("scraped_date").toLocalIterator()]
     history = empty_history(observations.sparkSession)
-    for i, day in enumerate(days, start=1):
-        history = merge_host_batch(history, observations, day)
-        if i % write_every == 0 or i == len(days):
-            store.publish("host_history", history)
-            history = store.read("host_history")
+    for day in days:
+        store.publish("host_history", merge_host_batch(history, observations, day))
+        history = store.read("host_history")
     return history.select(*HISTORY_COLUMNS)
 
 
