@@ -17,6 +17,8 @@ ARTICLES = [
     ("div", "content"), ("div", "post-body"), ("div", "entry-content"), ("div", "article-text"),
     ("div", "story"), ("section", "article-body"), ("section", "post"), ("div", "main-content"),
 ]
+#: Wrappers that say nothing; the last one stands for text directly in the page's body.
+PLAIN = [("div", ""), ("section", ""), ("", "")]
 
 #: Everything else on a page: tag, names, and whether it can stand inside the article.
 CLUTTER = [
@@ -45,7 +47,7 @@ def _words(rng: random.Random, low: int, high: int) -> str:
 
 def _opened(tag: str, names: str, rng: random.Random) -> str:
     attribute = rng.choice(["class", "class", "id"])
-    return f'<{tag} {attribute}="{names}">' if names else f"<{tag}>"
+    return f'<{tag} {attribute}="{names}">' if names else f"<{tag}>" if tag else ""
 
 
 def _clutter(rng: random.Random, inside: bool) -> str:
@@ -55,13 +57,15 @@ def _clutter(rng: random.Random, inside: bool) -> str:
     for _ in range(rng.randint(1, 6)):
         text = _words(rng, 1, 6 if links else 60)
         text = f'<a href="/x">{text}</a>' if links else text
-        inner = "li" if tag in ("ul", "ol") else rng.choice(["p", "div", "li", "span", "h3", ""])
+        inner = "li" if tag in ("ul", "ol") else rng.choice(["p", "div", "li", "span", "h1", "h3", ""])
         parts.append(f"<{inner}>{text}</{inner}>" if inner and tag != "p" else f"{text} ")
     return f"{_opened(tag, names, rng)}{''.join(parts)}</{tag}>"
 
 
 def _article(rng: random.Random) -> str:
-    tag, names = rng.choice(ARTICLES)
+    tag, names = rng.choice(ARTICLES if rng.random() < 0.5 else PLAIN)
+    if tag and not names and rng.random() < 0.3:
+        names = "".join(rng.choices(_SYLLABLES, k=3))  # a name of the site's own
     parts = [f"<h1>{MARK}{_words(rng, 2, 12)}</h1>"] if rng.random() < 0.8 else []
     for _ in range(rng.randint(1, 12)):
         inner = rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "div", "td", "pre"])
@@ -71,7 +75,7 @@ def _article(rng: random.Random) -> str:
         parts.append(f"<{inner}>{text}" + (f"</{inner}>" if rng.random() < 0.8 or inner != "p" else ""))
         if rng.random() < 0.12:
             parts.append(_clutter(rng, inside=True))
-    return f"{_opened(tag, names, rng)}{''.join(parts)}</{tag}>"
+    return f"{_opened(tag, names, rng)}{''.join(parts)}" + (f"</{tag}>" if tag else "")
 
 
 def labelled_pages(n: int, seed: int = 1) -> list[str]:

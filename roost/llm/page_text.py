@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -33,46 +33,77 @@ HIDDEN = frozenset("head noscript script style template title".split())
 #: Elements that can stand in a head; any other one ends it.
 IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 
-_NAMES = re.compile(r"[a-z]+")
+#: Elements nested deeper than this become siblings, as in browsers.
+DEEPEST = 512
+
+_NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+@dataclass
+class Element:
+    """An open element with the tags and names of all elements around it, itself included."""
+
+    tag: str
+    block: str = ""
+    tags: frozenset[str] = frozenset()
+    names: frozenset[str] = frozenset()
+
+    def inner(self, tag: str, names: str) -> Element:
+        block, tags = (self.block, self.tags) if tag in INLINE else (tag, self.tags | {tag})
+        found = {name.lower() for name in _NAMES.findall(names)}
+        # nested elements share the sets that they don't add to
+        same = tags == self.tags
+        return Element(tag, block, self.tags if same else tags, self.names if found <= self.names else self.names | found)
 
 
 @dataclass
 class Block:
-    """Text between two block boundaries and the elements around it, outermost first."""
+    """Text between two block boundaries and the innermost element around it."""
 
-    around: list[tuple[str, str]]
+    around: Element
     text: str
     linked: int = 0
 
 
+_PAGE = Element("")
+
+
 class _Blocks(HTMLParser):
     """Collects the blocks of one page; unclosed elements end with the one around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self._open: list[tuple[str, str]] = []
+        self._open: list[Element] = []
+        self._within: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._around: list[tuple[str, str]] = []
+        self._around: Element | None = None
         self._linked = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
-        if text:
+        if text and self._around:
             self.found.append(Block(self._around, text, self._linked))
-        self._parts, self._linked = [], 0
+        self._parts, self._around, self._linked = [], None, 0
+
+    def _leave(self, depth: int) -> None:
+        """Close all elements from this depth on."""
+        self._within.subtract(element.tag for element in self._open[depth:])
+        del self._open[depth:]
 
     def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        if not self._within[tag]:
+            return
         for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
+            if self._open[i].tag == tag:
+                self._leave(i)
                 return
-            if self._open[i][0] in within:
+            if self._open[i].tag in within:
                 return
 
     def _leave_head(self) -> None:
         """End a head whose end tag was left out, unless something hidden within it is open."""
-        if [tag for tag, _ in self._open if tag in HIDDEN] == ["head"]:
+        if self._within["head"] and sum(self._within[tag] for tag in HIDDEN) == 1:
             self._close("head")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,7 +116,9 @@ class _Blocks(HTMLParser):
                 self._close("li", frozenset({"ul", "ol"}))
         if tag not in EMPTY:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self._open.append((tag, names.lower()))
+            self._leave(DEEPEST - 1)
+            self._open.append((self._open or [_PAGE])[-1].inner(tag, names))
+            self._within[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,13 +133,12 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._leave_head()
-        tags = {tag for tag, _ in self._open}
-        if tags & HIDDEN:
+        if any(self._within[tag] for tag in HIDDEN):
             return
-        if not "".join(self._parts).strip():
-            self._around = list(self._open)
+        if not self._around and data.strip():
+            self._around = (self._open or [_PAGE])[-1]
         self._parts.append(data)
-        if "a" in tags:
+        if self._within["a"]:
             self._linked += len(data.strip())
 
 
@@ -120,14 +152,11 @@ def page_blocks(html: str) -> list[Block]:
 
 def describe(block: Block) -> list[str]:
     """The block's features."""
-    tags = {tag for tag, _ in block.around}
-    names = {name for _, names in block.around for name in _NAMES.findall(names)}
-    own = next((tag for tag, _ in reversed(block.around) if tag not in INLINE), "")
     return [
         "any",
-        *(f"in {tag}" for tag in sorted(tags - INLINE)),
-        *(f"named {name}" for name in sorted(names)),
-        f"own {own}",
+        *(f"in {tag}" for tag in sorted(block.around.tags)),
+        *(f"named {name}" for name in sorted(block.around.names)),
+        f"own {block.around.block}",
         f"size {min(8, len(block.text).bit_length())}",
         f"linked {min(3, 4 * block.linked // max(1, len(block.text)))}",
         f"sentence {block.text[-1] in '.!?'}",

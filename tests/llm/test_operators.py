@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 
 import numpy as np
@@ -264,6 +265,31 @@ def test_page_text_on_held_out_layouts(spark):
     assert got == {1: "A & B One two. Three.", 2: "", 3: ""}
 
 
+def test_page_text_without_telling_names(spark, nothing):
+    said = ["The council opened the new bridge on Monday morning.", "It took two years, as the mayor explained, and cost more than planned."]
+    article = "".join(f"<p>{text}</p>" for text in said)
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
+    pages = [
+        f"<header>Site</header>{menu}<div>{article}</div><footer>Imprint</footer>",
+        f"<header>Site</header>{menu}{article}<footer>Imprint</footer>",
+        f'<header>Site</header>{menu}<div id="bodyContent">{article}</div><footer>&copy; Us</footer>',
+        f"<header><h1>The Daily Site</h1></header>{menu}<article>{article}</article><footer>Imprint</footer>",
+        f'<div id=header><h1>The Daily Site</h1></div><table><tr><td>{"<br><br>".join(said)}</table><div id=footer>Imprint</div>',
+    ]
+    rows = [(i, f"<html><head><title>T</title></head><body>{page}</body></html>") for i, page in enumerate(pages)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict.fromkeys(range(len(pages)), " ".join(said))
+    assert page_text.extract_text(nothing.withColumnRenamed("text", "html")).count() == 0
+
+
+def test_long_pages_take_linear_time():
+    for part in ("<div>x", "<b>x", "<i>x</i> ", "</p>x"):
+        started = time.process_time()
+        blocks = page_text.page_blocks(part * (1_000_000 // len(part)))
+        assert sum(block.text.count("x") for block in blocks) == 1_000_000 // len(part)
+        assert time.process_time() - started < 30
+
+
 def test_a_head_ends_without_its_end_tag():
     head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>n</noscript><style>p {}</style>"
     for rest in ("<body><p>One", "<p>One", "<div>One</div>", "\nOne", "</head><body>One"):
