@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
-import time
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roost.llm import (
     decontamination,
@@ -195,6 +197,27 @@ def test_runs_with_blank_lines_between_are_found(spark):
     assert line_dedup.stretches([0, 12, 0, 0, 12, 0]) == [(1, 5)]
 
 
+def test_line_runs_equal_brute_force(spark):
+    rng = random.Random(13)
+    known = ["", *(" ".join(words(rng, n)) for n in (1, 3, 8, 8, 11, 15, 22))]
+    texts = {i: [rng.choice(known) for _ in range(rng.randint(1, 12))] for i in range(60)}
+    first: dict[tuple[str, ...], tuple[int, int]] = {}
+    expected = {}
+    for i, lines in texts.items():
+        repeated = set()
+        for start, stop in itertools.combinations(range(len(lines) + 1), 2):
+            run = tuple(lines[start:stop])
+            if run[0] and run[-1] and len(" ".join(run).split()) >= line_dedup.LEAST_WORDS and first.setdefault(run, (i, start)) < (i, start):
+                repeated.update(range(start, stop))
+        expected[i] = ("\n".join(line for at, line in enumerate(lines) if at not in repeated), len(repeated), i)
+    rows = [(i, "\n".join(lines), i) for i, lines in texts.items()]
+    # a repeated row, and columns named like the ones used on the way
+    docs = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, text_key int").withColumn("runs", F.lit("x"))
+    got = line_dedup.drop_repeated_lines(docs).collect()
+    assert len(got) == 61 and all((r["text"], r["removed_lines"], r["text_key"]) == expected[r["doc_id"]] for r in got)
+    assert {r["runs"] for r in got} == {"x"}
+
+
 def test_shards_take_rows_only_into_the_new_one(spark, docs, nothing):
     rows = sharding.shard_documents(docs).collect()
     assert all(r["grown_shard"] in (r["shard"], 8) for r in rows)
