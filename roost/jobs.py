@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roost.plans import activity, audits, bronze, census, constraints, host_history, landing, loads, marts, questions, revisions, silver, star, warehouse
+from roost.plans import activity, audits, bronze, census, constraints, host_history, landing, loads, marts, prices, questions, revisions, silver, star, warehouse
 from roost.sources.raw import RawTables
 from roost.session import tune
 from roost.sources.tables import TableStore, fresh_folder
@@ -288,7 +288,26 @@ def replay_host_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_listing_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     s = layers.silver_listings()
-    return host_history.fact_listing_as_of(s, host_history.host_history_compact(host_history.host_observations(s)))
+    return host_history.fact_listing_as_of(s, host_history.host_history_compact(host_history.host_observations(s)).checkpoint())
+
+
+@job
+def host_history_as_of_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The listing-neighbourhood mart with superhosts as they stood on each scrape date, published as an ordered view."""
+    df = marts.mart_listing_neighbourhood(host_history.with_host_as_of(Layers(spark, source_dir).silver_listings()))
+    return _ordered_view(df, "dm_listing_neighbourhood_as_of", ["listing_neighbourhood", "month_year"])
+
+
+@job
+def matched_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index per neighbourhood, moved only by listings priced in consecutive months."""
+    return prices.matched_price_index(Layers(spark, source_dir).silver_listings())
+
+
+@job
+def listing_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priced listings with the nightly price that their features suggest."""
+    return prices.listing_price_model(Layers(spark, source_dir).silver_listings())
 
 
 # ------------------------------------------------------------------ marts

@@ -52,8 +52,18 @@ def scd2_merge_hosts(observations: DataFrame, day: dt.date | str) -> DataFrame:
     return merge_host_batch(before, observations, day)
 
 
+def with_host_as_of(silver: DataFrame) -> DataFrame:
+    """Silver rows with ``host_is_superhost`` as it stood on the scrape date; null without a date."""
+    history = host_history_compact(host_observations(silver)).checkpoint()
+    versions = history.select("host_id", "host_is_superhost", "valid_from", "valid_to")
+    return join_as_of(silver.drop("host_is_superhost"), versions, "host_id", "scraped_date").drop("valid_from", "valid_to")
+
+
 def fact_listing_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
-    """Each silver row with host attributes as they stood on its scrape date."""
+    """Each silver row with host attributes as they stood on its scrape date.
+
+    Give ``history`` as a stored table: the join can then split the rows of a host with a large share.
+    """
     versions = history.select(
         "host_id",
         F.col("host_name").alias("__h_name"),

@@ -9,7 +9,7 @@ so every statement runs over the raw tables registered under their names:
 
 from __future__ import annotations
 
-from roost.plans import activity, audits, census, host_history, landing, loads, marts, questions, silver, star
+from roost.plans import activity, audits, census, host_history, landing, loads, marts, prices, questions, silver, star
 
 # Shared views in dependency order.
 LAYER_SQL: list[tuple[str, str]] = [
@@ -101,6 +101,7 @@ QUERY_SQL: dict[str, str] = {
     "replay_host_history": "SELECT * FROM host_history_compact",
     "scd2_merge_hosts": "SELECT * FROM host_history_compact",
     "stream_host_history": "SELECT * FROM host_history_compact",
+    "matched_price_index": prices.MATCHED_PRICE_INDEX_SQL,
     "fact_listing_as_of": host_history.FACT_LISTING_AS_OF_SQL,
     "quarantine_summary": audits.QUARANTINE_SUMMARY_SQL,
     "extract_header_drift": audits.EXTRACT_HEADER_DRIFT_SQL,
