@@ -52,6 +52,10 @@ class MergeTable:
         }
         self._pairs = np.array(sorted(merges), dtype=np.int64)
         self._into = np.array([merges[pair] for pair in self._pairs.tolist()], dtype=np.int32)
+        # the earliest merge that each token can take part in
+        self._earliest = np.full(len(tokens), _NEVER, dtype=np.int32)
+        for side in (self._pairs >> 32, self._pairs & 0xFFFFFFFF):
+            np.minimum.at(self._earliest, side, self._into)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id each pair merges into, or _NEVER."""
@@ -103,7 +107,11 @@ class MergeTable:
             if not len(at):
                 continue
             first = np.diff(piece_of[at], prepend=-1) != 0
-            if not first.all():  # the next in the same piece waits: this merge may bring an earlier one
+            if self._earliest[rank] > rank:  # no earlier merge can arise: apply all that don't overlap
+                index = np.arange(len(at))
+                overlaps = np.append(False, follower[at[:-1]] == at[1:])
+                at = at[(index - np.maximum.accumulate(np.where(overlaps, 0, index))) % 2 == 0]
+            elif not first.all():  # the next in the same piece waits: this merge may bring an earlier one
                 waiting[rank] = at[~first].tolist()
                 heapq.heappush(ranks, rank)
                 at = at[first]

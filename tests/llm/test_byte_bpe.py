@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,15 @@ def test_ids_equal_tiktoken(oracle):
         assert encoder.encode(pa.array(part)).to_pylist() == [oracle.encode_ordinary(t) for t in part]
 
 
+def test_long_unbroken_text_takes_linear_time(oracle):
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(RANKS))
+    texts = ["a" * 1_000_000, "".join(random.Random(6).choices("abcdehilnorst", k=300_000)), "7" * 300_000]
+    started = time.process_time()
+    found = encoder.encode(pa.array(texts))
+    assert time.process_time() - started < 60
+    assert [oracle.decode(ids) for ids in found.to_pylist()] == texts
+
+
 def test_round_trip_keeps_other_columns(spark):
     rows = [(1, "Über 12 Ärzte", "x"), (1, "Über 12 Ärzte", "x"), (2, None, None), (None, "", "y"), (3, "a\x00b " * 5000, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string").repartition(3)
