@@ -10,6 +10,7 @@ precedes them.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,9 @@ from roost.llm.shared import stored
 #: In the order in which spans are listed; secrets are found by wording only.
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
+_AT_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -55,6 +57,19 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(int(d) for d in digits[::-2]) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> list[tuple[int, int]]:
+    """(start, stop) of all e-mail addresses, each found from its @ outwards, so long words cost no more than others."""
+    found, free = [], 0
+    for m in _AT_HOST.finditer(text):
+        start = m.start()
+        while start > free and text[start - 1] in _MAILBOX:
+            start -= 1
+        if start < m.start():
+            found.append((start, m.end()))
+            free = m.end()
+    return found
+
+
 def shaped_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, stop) of all identifiers known by shape, in code points.
 
@@ -63,11 +78,11 @@ def shaped_spans(text: str) -> list[tuple[str, int, int]]:
     """
     found = []
     if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        found += [("email", *span) for span in email_spans(text)]
     if not _DIGIT.search(text):
         return found
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if len(m[0]) >= 16:

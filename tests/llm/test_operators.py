@@ -271,6 +271,23 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_shapes_equal_plain_patterns_in_linear_time():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+    rng = random.Random(14)
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab_@@@...12 -", k=rng.randint(1, 30)))
+        found = personal_data.shaped_spans(text)
+        assert [span[1:] for span in found if span[0] == "email"] == [m.span() for m in email.finditer(text)]
+        valid = [m.span() for m in ip.finditer(text) if all(int(part) <= 255 for part in m[0].split("."))]
+        assert [span[1:] for span in found if span[0] == "ip"] == valid
+    started = time.process_time()
+    for part in ("a", "1", "1.", "a@", "+1", "0"):
+        personal_data.shaped_spans(part * 500_000 + " @ +1")
+    assert personal_data.shaped_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
+    assert time.process_time() - started < 30
+
+
 def test_page_text_on_held_out_layouts(spark):
     model = page_text.ArticleField.train(labelled_pages(400))
     right = total = 0
