@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roost.plans import bronze, landing, loads
 from roost.sources import csv_extracts
+from roost.session import tune
 from roost.sources.raw import RawTables
 from roost.sources.tables import TableStore, fresh_folder
 from tests.conftest import data_dir
@@ -169,3 +170,14 @@ def test_csv_deliveries_land_by_name_and_replace_earlier_ones(spark):
     later = loads.ingest_csv(store, [(fourth, "03_2021.csv", dt.datetime(2021, 4, 1))])
     assert {r["file_name"] for r in later.collect()} == {"02_2021.csv"}
     assert store.read(loads.QUARANTINE).count() == 4
+
+
+def test_partitioned_writes_do_not_sort_rows(spark):
+    tune(spark)
+    folder = fresh_folder(spark, "unsorted")
+    spark.sql(f"CREATE TABLE unsorted_months (n BIGINT, month BIGINT) USING parquet PARTITIONED BY (month) LOCATION '{folder}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted_months SELECT id, id % 12 FROM range(100)").head()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted_months")
+    assert "Sort" not in plan
