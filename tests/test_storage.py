@@ -181,3 +181,17 @@ def test_partitioned_writes_do_not_sort_rows(spark):
     finally:
         spark.sql("DROP TABLE unsorted_months")
     assert "Sort" not in plan
+
+
+def test_merge_finds_stored_months_without_shuffling_them(spark):
+    store = TableStore(spark, fresh_folder(spark, "months"))
+    rows = spark.createDataFrame([(1, 202101), (2, 202102)], "listing_id long, scrape_month long")
+    store.publish(loads.UPSERTED, rows, ["scrape_month"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a batch too large to be broadcast by its size
+    try:
+        found = loads._touched_months(store, rows.where("listing_id = 2"))
+        assert [r["listing_id"] for r in found.collect()] == [2]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
