@@ -52,11 +52,12 @@ def scd2_merge_hosts(observations: DataFrame, day: dt.date | str) -> DataFrame:
     return merge_host_batch(before, observations, day)
 
 
-def with_host_as_of(silver: DataFrame) -> DataFrame:
-    """Silver rows with ``host_is_superhost`` as it stood on the scrape date; null without a date."""
+def neighbourhood_hosts_as_of(silver: DataFrame) -> DataFrame:
+    """The hosts seen in each neighbourhood on each scrape date, with ``host_is_superhost`` as it stood; null without a date."""
     history = host_history_compact(host_observations(silver)).checkpoint()
     versions = history.select("host_id", "host_is_superhost", "valid_from", "valid_to")
-    return join_as_of(silver.drop("host_is_superhost"), versions, "host_id", "scraped_date").drop("valid_from", "valid_to")
+    seen = silver.select("listing_neighbourhood", "scraped_date", "host_id").distinct()
+    return join_as_of(seen, versions, "host_id", "scraped_date").drop("valid_from", "valid_to")
 
 
 def fact_listing_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
