@@ -7,7 +7,7 @@ import re
 import pytest
 
 from roost import jobs
-from roost.plans import star
+from roost.plans import audits, star
 
 
 @pytest.fixture
@@ -38,6 +38,12 @@ def test_marts_look_hosts_up_without_their_listings(layers):
         assert not [columns for columns in by_host if columns & {"listing_id", "price", "availability_30"}]
 
 
+def test_repeated_scrapes_are_found_without_shuffling_whole_rows(layers):
+    moved = shuffled(audits.duplicate_scrape_rows(layers.landing_listings()))
+    assert moved
+    assert not [columns for columns, _ in moved if columns & {"host_name", "price"}]
+
+
 def test_only_hosts_outside_the_snapshot_lose_their_id(spark):
     rows = [(1, "2020-04-01"), (1, "2021-01-01"), (2, "2020-04-01"), (3, None), (None, "2021-01-01")]
     silver = spark.createDataFrame(
