@@ -67,6 +67,22 @@ def test_reload_is_idempotent_and_append_is_not(spark):
     assert store.read(loads.LISTINGS).count() == may
 
 
+def test_appending_months_reads_the_extracts_once(spark):
+    reads = []
+
+    class Counted(RawTables):
+        @property
+        def listing_extracts(self):
+            reads.append(1)
+            return super().listing_extracts
+
+    store = TableStore(spark, fresh_folder(spark, "load-test"))
+    names = loads.extract_file_names()[:3]
+    appended = loads.append_months(store, Counted(spark, data_dir("sf0.001")), names)
+    assert len(reads) == 1
+    assert {r["file_name"] for r in appended.select("file_name").distinct().collect()} == set(names)
+
+
 def test_unreadable_delivery_replaces_its_file(spark):
     extracts = RawTables(spark, data_dir("sf0.001")).listing_extracts
     may, june = loads.extract_file_names()[:2]
