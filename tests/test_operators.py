@@ -41,6 +41,12 @@ def test_expand_counted_chunks(spark):
     assert sorted((r["name"], r["i"]) for r in out) == sorted([("x", i) for i in range(1, 11)] + [("y", 1)])
 
 
+def test_rows_with_few_copies_stay_in_their_task(spark):
+    df = spark.range(0, 100, 1, 4).select(F.lit(2).cast("long").alias("n"), F.spark_partition_id().alias("task"))
+    out = H.expand_counted(df, "n", "i").select("task", F.spark_partition_id().alias("now")).collect()
+    assert len(out) == 200 and all(r["task"] == r["now"] for r in out)
+
+
 def test_last_per_key_orders_nulls_lowest(spark):
     df = spark.createDataFrame([(1, None, "b"), (1, "a", None), (1, "a", "c"), (2, None, None)], "k int, x string, y string")
     got = {r["k"]: (r["x"], r["y"]) for r in H.last_per_key(df, ["k"], ["x", "y"]).collect()}
