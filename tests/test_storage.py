@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roost.plans import bronze, landing, loads
+from roost.schemas import RAW_LISTING_EXTRACT_SCHEMA
 from roost.sources import csv_extracts
 from roost.session import tune
 from roost.sources.raw import RawTables
@@ -68,19 +69,25 @@ def test_reload_is_idempotent_and_append_is_not(spark):
 
 
 def test_appending_months_reads_the_extracts_once(spark):
+    names = loads.extract_file_names()[:3]
+    cells = {f.name: None for f in RAW_LISTING_EXTRACT_SCHEMA}
+    # made-up rows: one listing a month
+    rows = [
+        cells | {"listing_id": i, "scrape_id": i, "host_id": 1, "file_name": name, "arrived_at": dt.datetime(2021, 5, 1)}
+        for i, name in enumerate(names)
+    ]
     reads = []
 
     class Counted(RawTables):
         @property
         def listing_extracts(self):
             reads.append(1)
-            return super().listing_extracts
+            return spark.createDataFrame(rows, RAW_LISTING_EXTRACT_SCHEMA)
 
     store = TableStore(spark, fresh_folder(spark, "load-test"))
-    names = loads.extract_file_names()[:3]
-    appended = loads.append_months(store, Counted(spark, data_dir("sf0.001")), names)
+    appended = loads.append_months(store, Counted(spark, ""), names).select("listing_id", "file_name").collect()
     assert len(reads) == 1
-    assert {r["file_name"] for r in appended.select("file_name").distinct().collect()} == set(names)
+    assert sorted(tuple(r) for r in appended) == list(enumerate(names))
 
 
 def test_unreadable_delivery_replaces_its_file(spark):
