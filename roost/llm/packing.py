@@ -33,6 +33,9 @@ BLOCK_BYTES = 1 << 20
 #: str.split also parts words at these, which are not white space to tokenizers.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
+#: A word that texts hardly have, put between words that are encoded together.
+_MARK = " \x01 "
+
 PIECES = "start long, length long, doc_tokens long, token_ids array<int>, ids_crc32 long"
 
 
@@ -48,6 +51,8 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        mark = self._encode([_MARK])[0]
+        self._mark = mark[0] if len(mark) == 1 else -1
         self._forget()
 
     def _forget(self) -> None:
@@ -67,12 +72,24 @@ class WordEncoder:
         ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, np.diff(ends[np.append(0, np.cumsum([len(words) for words in split]))])
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: list[str]) -> None:
+        """Remember new words, encoded many in one text, as each text costs more than a word."""
         ids, sizes = [self._ids], [np.empty(0, dtype=np.int64)]
-        for at in range(0, len(words), 4_000):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + 4_000], add_special_tokens=False)]
-            sizes.append(np.array([len(one) for one in found]))
-            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.int32))
+        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
+        for at in range(0, len(groups), 40):
+            some = groups[at : at + 40]
+            for group, found in zip(some, self._encode([_MARK.join([*group, ""]) for group in some]), strict=True):
+                marks = np.flatnonzero(found == self._mark)
+                if len(marks) == len(group):
+                    ids.append(np.delete(found, marks))
+                    sizes.append(np.diff(marks, prepend=-1) - 1)
+                else:  # a word gives the mark's id itself
+                    found = self._encode(group)
+                    ids += found
+                    sizes.append(np.array([len(one) for one in found]))
         self._ids = np.concatenate(ids)
         self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes), dtype=np.int64))
 

@@ -69,3 +69,20 @@ def test_an_empty_table_gives_no_sequences_and_lengths_must_be_powers_of_two(spa
     assert packing.pack(none, tokenizer_file, END).count() == 0
     with pytest.raises(ValueError, match="power of two"):
         packing.pack(none, tokenizer_file, END, longest=1000)
+
+
+def test_new_words_are_encoded_many_in_one_text(tokenizer_file, monkeypatch):
+    with open(tokenizer_file) as file:
+        encoder = packing.WordEncoder(file.read())
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.append(len(texts)) or encode(texts))
+    plain = [" ".join(f"wörd{i}, it's{i}" for i in range(500)), "e \u0301x \u0301 last"]
+    control = ["a \x01 b\x01 \x01\x01 c"]  # made-up text with the character that parts words
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    for texts in (plain, control, plain + control):
+        ids, sizes = encoder.encode(texts)
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert sizes.tolist() == [len(one) for one in expected]
+        assert ids.tolist() == [i for one in expected for i in one]
+        if texts is plain:
+            assert sum(asked) < 50
